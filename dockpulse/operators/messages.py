@@ -127,6 +127,18 @@ def decode_rows(messages: DataFrame, keep: tuple[str, ...] = ("landed_at",)) ->
     )
 
 
+def valid_rows(messages: DataFrame, keep: tuple[str, ...] = ("landed_at",)) -> DataFrame:
+    """Decoded valid rows, without deduplication (usable on streams).
+
+    The decoded columns pass through a generator before the filter: Spark
+    does not push a predicate below a generator, so the filter reads the
+    decoded columns instead of re-parsing the payload inside the predicate.
+    """
+    rows = decode_rows(messages, keep=keep)
+    fenced = rows.select(F.inline(F.array(F.struct(*rows.columns))))
+    return fenced.filter(F.col("reject_code") == VALID_CODE).drop("reject_code")
+
+
 def collapse_copies(df: DataFrame, landed_col: str | None = "landed_at", key: str = "message_id") -> DataFrame:
     """One row per message id: the copy that landed first.
 

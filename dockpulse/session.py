@@ -57,3 +57,26 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (needed by pandas-based stateful steps).
+
+    Zips the installed package once per application into the shared
+    checkpoint folder and registers it with ``addPyFile``.
+    """
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = new_run_dir(spark, "pyfiles")
+    archive = shutil.make_archive(
+        os.path.join(target.removeprefix("file:"), "dockpulse"), "zip", os.path.dirname(package_dir), "dockpulse"
+    )
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
