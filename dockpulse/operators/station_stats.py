@@ -220,24 +220,26 @@ def station_second_grid_fill(readings: DataFrame) -> DataFrame:
     )
 
 
-def network_availability_per_second(readings: DataFrame) -> DataFrame:
-    """Network totals per second, each station at its latest reading so far.
+def _network_totals(readings: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    """Per second, sums over stations of ``measures`` taken at each station's latest reading so far.
 
-    Each station contributes the change of its latest values at the seconds
-    where it reports; totals are running sums of those changes over seconds.
+    Each station contributes the change of its measures at the seconds where
+    it reports; totals are running sums of those changes over seconds, so the
+    work per second is one row, not one per station.
     """
-    per_sec = _latest_per_second(readings, ["available_bikes", "available_docks"])
+    names = list(measures)
+    r = readings.select("station_id", "publish_time", "message_id", *[m.alias(n) for n, m in measures.items()])
+    per_sec = _latest_per_second(r, names)
     nb = seq.with_neighbor(
         per_sec.withColumnRenamed("second_start", "publish_time"),
-        ["available_bikes", "available_docks"],
+        names,
         order=("publish_time",),
         time_col="publish_time",
         slice_seconds=60,
     )
     deltas = nb.groupBy(F.col("publish_time").alias("second_start")).agg(
         F.sum(F.when(~F.col("prev_exists"), 1).otherwise(0)).alias("_dn"),
-        F.sum(F.col("available_bikes") - F.coalesce("prev_available_bikes", F.lit(0))).alias("_db"),
-        F.sum(F.col("available_docks") - F.coalesce("prev_available_docks", F.lit(0))).alias("_dd"),
+        *[F.sum(F.col(n) - F.coalesce(f"prev_{n}", F.lit(0))).alias(f"_d_{n}") for n in names],
     )
     bounds = deltas.agg(F.min("second_start").alias("_a"), F.max("second_start").alias("_z"))
     grid = bounds.select(F.explode(F.sequence("_a", "_z", F.expr("INTERVAL 1 SECOND"))).alias("second_start"))
@@ -246,6 +248,31 @@ def network_availability_per_second(readings: DataFrame) -> DataFrame:
     return joined.select(
         "second_start",
         F.sum(F.coalesce("_dn", F.lit(0))).over(w).cast("bigint").alias("stations_reporting"),
-        F.sum(F.coalesce("_db", F.lit(0))).over(w).cast("bigint").alias("total_available_bikes"),
-        F.sum(F.coalesce("_dd", F.lit(0))).over(w).cast("bigint").alias("total_available_docks"),
+        *[F.sum(F.coalesce(f"_d_{n}", F.lit(0))).over(w).cast("bigint").alias(n) for n in names],
     )
+
+
+def network_availability_per_second(readings: DataFrame) -> DataFrame:
+    """Network totals per second: bikes and docks available, each station at its latest reading so far."""
+    return _network_totals(
+        readings, {"total_available_bikes": F.col("available_bikes"), "total_available_docks": F.col("available_docks")}
+    )
+
+
+def bikes_in_use_estimate(readings: DataFrame) -> DataFrame:
+    """Bikes out riding at each second: the fleet seen docked so far minus the bikes docked now.
+
+    Docked bikes are available plus disabled bikes over every station at its
+    latest reading; the fleet estimate is the largest docked total seen up to
+    that second, so each estimate uses only data available at that moment.
+    """
+    docked = _network_totals(
+        readings, {"docked_bikes": F.col("available_bikes").cast("bigint") + F.col("disabled_bikes").cast("bigint")}
+    )
+    w = Window.orderBy("second_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return docked.select(
+        "second_start",
+        "stations_reporting",
+        "docked_bikes",
+        F.max("docked_bikes").over(w).alias("fleet_estimate"),
+    ).withColumn("bikes_in_use", F.col("fleet_estimate") - F.col("docked_bikes"))
