@@ -208,7 +208,9 @@ def station_second_grid_fill(readings: DataFrame) -> DataFrame:
     filled = joined.select(
         "station_id",
         "second_start",
-        F.last(F.struct("available_bikes", "available_docks", "message_id"), ignorenulls=True).over(w).alias("_f"),
+        F.last(
+            F.when(F.col("message_id").isNotNull(), F.struct("available_bikes", "available_docks", "message_id")), ignorenulls=True
+        ).over(w).alias("_f"),
         F.col("message_id").isNotNull().alias("_has"),
     )
     return filled.select(
