@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.operators import clusters, forecast
 from dockpulse.operators import station_stats as ss
-from dockpulse.plans.readings import valid_readings
+from dockpulse.plans.readings import shared_readings, valid_readings
 from dockpulse.session import new_run_dir
 
 UTC = dt.timezone.utc
@@ -33,4 +33,4 @@ def empty_station_risk_model(spark: SparkSession, folder: str, model_path: str |
 
 
 def bikes_in_use_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    return ss.bikes_in_use_estimate(valid_readings(spark, folder))
+    return ss.bikes_in_use_estimate(shared_readings(spark, folder))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.operators import messages as msg
 from dockpulse.operators import windows as win
+from dockpulse.session import checkpoint_root
 from dockpulse.sources import tables
 
 
@@ -23,6 +24,17 @@ def valid_readings(spark: SparkSession, folder: str, with_landed_at: bool = Fals
     return msg.valid_readings(tables.station_messages(spark, folder), with_landed_at=with_landed_at)
 
 
+def shared_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid readings decoded once and checkpointed to the shared folder.
+
+    Jobs whose plan reads the readings in several branches (ordered
+    per-station work, co-groups) use this so the payloads are parsed once,
+    and a lost executor re-reads the checkpoint instead of re-decoding.
+    """
+    checkpoint_root(spark)
+    return valid_readings(spark, folder).checkpoint(eager=True)
+
+
 def station_window_averages_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Batch backfill of the four per-station sliding-window means over the whole log."""
     return win.window_averages(valid_readings(spark, folder))
@@ -61,7 +73,7 @@ def cogroup_metrics(spark: SparkSession, folder: str, strict: bool = False) -> D
 
     The four sides share one decoded and deduplicated input, read once.
     """
-    readings = valid_readings(spark, folder)
+    readings = shared_readings(spark, folder)
     sides = {f"avg_{m}": win.metric_means(readings, (m,)) for m in msg.COUNT_FIELDS}
     out = win.cogroup_metrics(
         {k: sides[k] for k in ("avg_available_bikes", "avg_disabled_bikes", "avg_available_docks", "avg_disabled_docks")},

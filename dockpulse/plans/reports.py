@@ -14,14 +14,16 @@ from dockpulse.operators import network as net
 from dockpulse.operators import snapshots as snap
 from dockpulse.operators import station_stats as ss
 from dockpulse.operators import stations as st
-from dockpulse.plans.readings import valid_readings
+from dockpulse.plans.readings import shared_readings, valid_readings
+from dockpulse.session import checkpoint_root
 from dockpulse.sources import tables
 
 AS_OF = "2026-06-01T07:40:00Z"
 
 
 def _decoded(spark: SparkSession, folder: str) -> DataFrame:
-    return msg.decode_messages(tables.station_messages(spark, folder))
+    checkpoint_root(spark)
+    return msg.decode_messages(tables.station_messages(spark, folder)).checkpoint(eager=True)
 
 
 def _dim(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +57,7 @@ def stale_report_detection(spark: SparkSession, folder: str, max_lag_seconds: fl
 
 
 def count_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return ss.count_anomalies(valid_readings(spark, folder))
+    return ss.count_anomalies(shared_readings(spark, folder))
 
 
 def top_empty_stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,35 +65,35 @@ def top_empty_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bike_flow_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    return ss.bike_flow_estimate(valid_readings(spark, folder))
+    return ss.bike_flow_estimate(shared_readings(spark, folder))
 
 
 def status_change_events(spark: SparkSession, folder: str) -> DataFrame:
-    return ss.status_change_events(valid_readings(spark, folder))
+    return ss.status_change_events(shared_readings(spark, folder))
 
 
 def empty_station_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    return ss.empty_station_intervals(valid_readings(spark, folder))
+    return ss.empty_station_intervals(shared_readings(spark, folder))
 
 
 def full_station_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    return ss.full_station_intervals(valid_readings(spark, folder))
+    return ss.full_station_intervals(shared_readings(spark, folder))
 
 
 def station_outage_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    return ss.station_outage_intervals(valid_readings(spark, folder))
+    return ss.station_outage_intervals(shared_readings(spark, folder))
 
 
 def time_weighted_availability(spark: SparkSession, folder: str) -> DataFrame:
-    return ss.time_weighted_availability(valid_readings(spark, folder))
+    return ss.time_weighted_availability(shared_readings(spark, folder))
 
 
 def station_second_grid_fill(spark: SparkSession, folder: str) -> DataFrame:
-    return ss.station_second_grid_fill(valid_readings(spark, folder))
+    return ss.station_second_grid_fill(shared_readings(spark, folder))
 
 
 def network_availability_per_second(spark: SparkSession, folder: str) -> DataFrame:
-    return ss.network_availability_per_second(valid_readings(spark, folder))
+    return ss.network_availability_per_second(shared_readings(spark, folder))
 
 
 # Feed health ------------------------------------------------------------------

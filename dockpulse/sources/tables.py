@@ -11,12 +11,29 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one landed table.  Known tables are read with their declared schema."""
+# Key a small scan is spread on; for the message log it is the deduplication key,
+# so the spreading shuffle also serves the first-landing ranking.
+SPREAD_KEYS = {"station_messages": "message_id", "status_snapshots": "snapshot_id", "info_snapshots": "snapshot_id"}
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one landed table.  Known tables are read with their declared schema.
+
+    Decoding JSON payloads is CPU-bound, so a scan that arrives in fewer
+    splits than the cluster has cores (a small table written as one row
+    group) is spread round-robin first; large tables already have many
+    splits and are read as they are.
+    """
     reader = spark.read
     if name in TABLES:
         reader = reader.schema(TABLES[name])
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            key = SPREAD_KEYS.get(name)
+            df = df.repartition(cores, key) if key else df.repartition(cores)
+    return df
 
 
 def station_messages(spark: SparkSession, folder: str) -> DataFrame:
