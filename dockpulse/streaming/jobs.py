@@ -21,7 +21,7 @@ from dockpulse.operators.windows import WINDOW_LENGTH, WINDOW_SLIDE
 from dockpulse.schemas import STATION_MESSAGES
 from dockpulse.session import ship_package
 from dockpulse.sinks import writers
-from dockpulse.streaming.progress import ProgressLog
+from dockpulse.streaming.progress import batch_records
 
 WATERMARK_DELAY = "5 seconds"
 # Redeliveries land up to a few minutes after the first copy; ids are remembered this long.
@@ -36,7 +36,7 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def run_to_completion(writer, checkpoint: str, listener: ProgressLog | None = None):
+def run_to_completion(writer, checkpoint: str):
     """Start a query that processes everything available, wait for it, and return it."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -54,14 +54,16 @@ def window_average_stream(stream: DataFrame, delay: str = WATERMARK_DELAY) -> Da
     """Per-station sliding-window means, emitted once when the watermark passes the window end.
 
     The watermark follows the greatest publish time of valid messages minus
-    ``delay``; a repeated message id counts once; a reading late for a closed
-    window is dropped there and still counts in its open windows.
+    ``delay``.  The first aggregation keeps one row per station, window and
+    message id, so a repeated message counts once; a message late for a
+    closed window is dropped there while it still counts in its open windows.
+    The second aggregation averages per station and window.  Both keep state
+    only for windows the watermark has not yet closed.
     """
     valid = valid_message_stream(stream).withWatermark("publish_time", delay)
-    once = valid.dropDuplicatesWithinWatermark(["message_id"])
-    agg = once.groupBy("station_id", F.window("publish_time", WINDOW_LENGTH, WINDOW_SLIDE).alias("window")).agg(
-        *[F.avg(c).alias(f"avg_{c}") for c in msg.COUNT_FIELDS]
-    )
+    windowed = F.window("publish_time", WINDOW_LENGTH, WINDOW_SLIDE).alias("window")
+    once = valid.groupBy("station_id", windowed, "message_id").agg(*[F.first(c).alias(c) for c in msg.COUNT_FIELDS])
+    agg = once.groupBy("station_id", "window").agg(*[F.avg(c).alias(f"avg_{c}") for c in msg.COUNT_FIELDS])
     return agg.select(
         "station_id",
         F.col("window.start").alias("window_start"),
@@ -92,32 +94,27 @@ def station_window_averages_job(
     ``end_marker_station`` (a control message that closes all windows at
     shutdown) are dropped before the sinks.
     """
-    listener = ProgressLog()
-    spark.streams.addListener(listener)
-    try:
-        stream = read_message_stream(spark, source, max_files_per_trigger)
-        if quarantine_path:
-            rejected = msg.decode_rows(stream, keep=("landed_at",))
-            fenced = rejected.select(F.inline(F.array(F.struct(*rejected.columns))))
-            rejects = fenced.filter(F.col("reject_code") != msg.VALID_CODE).select(
-                "message_id", "publish_time", "landed_at", msg.reason_text("reject_code").alias("reject_reason")
-            )
-            run_to_completion(rejects.writeStream.format("parquet").option("path", quarantine_path), checkpoint + "/quarantine")
-        results = window_average_stream(stream, delay)
-
-        def sink(batch: DataFrame, batch_id: int) -> None:
-            out = batch if end_marker_station is None else batch.filter(F.col("station_id") != end_marker_station)
-            out.persist()
-            try:
-                writers.append_table_batch(ln.to_table_rows(out), table_path, batch_id)
-                writers.write_window_files(ln.format_average_lines(out), text_path)
-            finally:
-                out.unpersist()
-
-        q = run_to_completion(results.writeStream.outputMode("append").foreachBatch(sink), checkpoint + "/averages", listener)
-        return listener.for_query(q.id)
-    finally:
-        spark.streams.removeListener(listener)
+    stream = read_message_stream(spark, source, max_files_per_trigger)
+    if quarantine_path:
+        rejected = msg.decode_rows(stream, keep=("landed_at",))
+        fenced = rejected.select(F.inline(F.array(F.struct(*rejected.columns))))
+        rejects = fenced.filter(F.col("reject_code") != msg.VALID_CODE).select(
+            "message_id", "publish_time", "landed_at", msg.reason_text("reject_code").alias("reject_reason")
+        )
+        run_to_completion(rejects.writeStream.format("parquet").option("path", quarantine_path), checkpoint + "/quarantine")
+    results = window_average_stream(stream, delay)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        out = batch if end_marker_station is None else batch.filter(F.col("station_id") != end_marker_station)
+        out.persist()
+        try:
+            writers.append_table_batch(ln.to_table_rows(out), table_path, batch_id)
+            writers.write_window_files(ln.format_average_lines(out), text_path)
+        finally:
+            out.unpersist()
+
+    q = run_to_completion(results.writeStream.outputMode("append").foreachBatch(sink), checkpoint + "/averages")
+    return batch_records(q.recentProgress)
 
 
 def deduplicated_stream(stream: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
