@@ -5,7 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+from conftest import duck
+from frames import diff
+
 from dockpulse.operators import snapshots as snap
+from dockpulse.plans import reference_sql_feeds as ref
+from dockpulse.plans import reports
 from dockpulse.operators import stations as st
 from dockpulse.sources.feeds import read_snapshot_files
 
@@ -86,3 +92,17 @@ def test_snapshot_files_source(spark, tmp_path):
     (tmp_path / "a.json").write_text(STATUS_BODY)
     docs = read_snapshot_files(spark, str(tmp_path))
     assert snap.explode_stations(docs).count() == 3
+
+FEED_JOBS = [
+    "snapshot_validation", "union_snapshots", "cycle_copy_consistency", "conform_records",
+    "normalize_status", "feed_freshness", "schema_drift_fields",
+]
+
+
+@pytest.mark.parametrize("folder_fixture", ["mid_dir", "odd_dir"])
+@pytest.mark.parametrize("name", FEED_JOBS)
+def test_feed_job_matches_reference_sql(spark, request, folder_fixture, name):
+    folder = request.getfixturevalue(folder_fixture)
+    got = getattr(reports, name)(spark, folder).toPandas()
+    want = duck(folder).execute(getattr(ref, name.upper())).df()
+    assert diff(got, want, list(want.columns)) == []
