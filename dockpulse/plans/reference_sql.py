@@ -113,3 +113,55 @@ AVG_DISABLED_DOCKS = single_metric_means("disabled_docks")
 SLIDING_WINDOW_ASSIGNMENT = DECODED_MESSAGES_CTE + _WINDOWED + """
 SELECT w.message_id, w.station_id, w.ws AS window_start, w.ws + INTERVAL 5 SECOND AS window_end FROM windowed w
 """
+
+# Legacy text lines parsed by field position.
+_PARSED_LINES = """
+WITH f AS (
+  SELECT file_path, line_no, line, string_split(line, ',') AS p FROM legacy_average_lines
+), judged AS (
+  SELECT *, CASE
+    WHEN len(p) < 6 THEN 'short'
+    WHEN NOT (regexp_full_match(trim(p[2], ' \t\r\n'), '[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)')
+          AND regexp_full_match(trim(p[3], ' \t\r\n'), '[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)')
+          AND regexp_full_match(trim(p[4], ' \t\r\n'), '[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)')
+          AND regexp_full_match(trim(p[5], ' \t\r\n'), '[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)'))
+      THEN 'bad_number' END AS error
+  FROM f
+)
+"""
+
+PARSED_AVERAGE_LINES = _PARSED_LINES + """
+SELECT file_path, line_no,
+  CASE WHEN error IS NULL THEN p[1] END AS station_id,
+  CASE WHEN error IS NULL THEN CAST(trim(p[2], ' \t\r\n') AS DOUBLE) END AS avg_available_bikes,
+  CASE WHEN error IS NULL THEN CAST(trim(p[3], ' \t\r\n') AS DOUBLE) END AS avg_disabled_bikes,
+  CASE WHEN error IS NULL THEN CAST(trim(p[4], ' \t\r\n') AS DOUBLE) END AS avg_available_docks,
+  CASE WHEN error IS NULL THEN CAST(trim(p[5], ' \t\r\n') AS DOUBLE) END AS avg_disabled_docks,
+  CASE WHEN error IS NULL THEN p[6] END AS window_ts, error
+FROM judged
+"""
+
+RELOADED_AVERAGE_LINES = _PARSED_LINES.replace("FROM legacy_average_lines", "FROM (SELECT DISTINCT file_path, line_no, line FROM legacy_average_lines)") + """
+SELECT file_path, line_no, p[1] AS station_id,
+  CAST(trim(p[2], ' \t\r\n') AS DOUBLE) AS avg_available_bikes, CAST(trim(p[3], ' \t\r\n') AS DOUBLE) AS avg_disabled_bikes,
+  CAST(trim(p[4], ' \t\r\n') AS DOUBLE) AS avg_available_docks, CAST(trim(p[5], ' \t\r\n') AS DOUBLE) AS avg_disabled_docks,
+  p[6] AS window_ts,
+  TRY_CAST(try_strptime(trim(p[6], ' \t\r\n'), '%Y-%m-%dT%H:%M:%S.%gZ') AS TIMESTAMP) AT TIME ZONE 'UTC' AS timestamp
+FROM judged WHERE error IS NULL
+"""
+
+TABLE_ROWS = STATION_WINDOW_MEANS.replace(
+    "SELECT w.station_id, w.ws AS window_start, " + _LABEL + " AS window_ts,",
+    "SELECT w.station_id, make_timestamp(epoch_us(w.ws) + 4999000) AS timestamp,",
+).replace("avg(w.available_bikes) AS avg_available_bikes, avg(w.disabled_bikes) AS avg_disabled_bikes,",
+          "avg(w.available_bikes) AS available_bikes, avg(w.disabled_bikes) AS disabled_bikes,").replace(
+    "avg(w.available_docks) AS avg_available_docks, avg(w.disabled_docks) AS avg_disabled_docks",
+    "avg(w.available_docks) AS available_docks, avg(w.disabled_docks) AS disabled_docks")
+
+WINDOW_LABELS = DECODED_MESSAGES_CTE + _WINDOWED + f"""
+SELECT DISTINCT w.ws AS window_start, w.ws + INTERVAL 5 SECOND AS window_end, {_LABEL} AS window_ts FROM windowed w
+"""
+
+KEYED_AVAILABLE_BIKES = DECODED_MESSAGES_CTE + _WINDOWED + f"""
+SELECT w.station_id, w.ws AS window_start, {_LABEL} AS window_ts, w.message_id, w.available_bikes AS metric_value FROM windowed w
+"""
