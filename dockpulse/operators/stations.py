@@ -63,21 +63,25 @@ def load_station_dimension(docs: DataFrame) -> DataFrame:
     return out.select("station_id", *[F.col(f"_b.{a}").alias(a) for a in ATTRIBUTES], "first_seen", "last_seen")
 
 
-def station_dimension_history(docs: DataFrame) -> DataFrame:
-    """One row per station and period during which its listed attributes stayed the same."""
-    lst = listings(docs).withColumn("_attrs", F.struct(*ATTRIBUTES))
+def versions_from_listings(lst: DataFrame) -> DataFrame:
+    """Versions of station attributes from listings ordered by fetch time then document id."""
+    lst = lst.withColumn("_attrs", F.struct(*ATTRIBUTES))
     w = Window.partitionBy("station_id").orderBy("fetched_at", "snapshot_id")
     marked = lst.withColumn("_prev", F.lag("_attrs").over(w)).withColumn("_n", F.row_number().over(w))
     versions = marked.filter((F.col("_n") == 1) | ~F.col("_attrs").eqNullSafe(F.col("_prev")))
-    wv = Window.partitionBy("station_id").orderBy("fetched_at", "snapshot_id")
     return versions.select(
         "station_id",
         F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(wv).alias("valid_to"),
+        F.lead("fetched_at").over(w).alias("valid_to"),
         *ATTRIBUTES,
     )
 
 
+def station_dimension_history(docs: DataFrame) -> DataFrame:
+    """One row per station and period during which its listed attributes stayed the same."""
+    return versions_from_listings(listings(docs))
+
+
 def station_capacity_changes(history: DataFrame) -> DataFrame:
     w = Window.partitionBy("station_id").orderBy("valid_from")
     h = history.select("station_id", "valid_from", "capacity", F.lag("capacity").over(w).alias("old_capacity"), F.row_number().over(w).alias("_n"))

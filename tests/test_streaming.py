@@ -62,3 +62,33 @@ def test_watermark_emission_late_rows_and_restarts(spark, tmp_path):
     # Replaying the same input on the same checkpoint adds nothing.
     run()
     assert len(spark.read.parquet(table).toPandas()) == 10
+
+
+def test_ingest_publishes_each_document_once(spark, tmp_path):
+    from dockpulse.streaming.ingest import ingest_job
+
+    # Made-up status document with two stations.
+    body = json.dumps({"last_updated": 1, "data": {"stations": [
+        {"station_id": "304", "num_bikes_available": 21, "num_bikes_disabled": 2, "num_docks_available": 10,
+         "num_docks_disabled": 0, "is_renting": 1, "last_reported": 5, "eightd_has_available_keys": True},
+        {"station_id": 72, "num_bikes_available": 5, "num_bikes_disabled": 0, "num_docks_available": 30,
+         "num_docks_disabled": 4, "is_renting": 0, "last_reported": 6},
+    ]}})
+    src, log, rej, ckpt = (str(tmp_path / p) for p in ("docs", "log", "rej", "ckpt"))
+
+    def land(n, status):
+        df = spark.createDataFrame([(n, 1, T0, status, body)], "snapshot_id long, cycle_id long, fetched_at timestamp, http_status int, body string")
+        staging = f"{src}-staging-{n}"
+        df.coalesce(1).write.parquet(staging)
+        os.makedirs(src, exist_ok=True)
+        os.replace(glob.glob(f"{staging}/*.parquet")[0], f"{src}/doc-{n}.parquet")
+
+    land(1, 200)
+    ingest_job(spark, src, log, rej, ckpt)
+    ingest_job(spark, src, log, rej, ckpt)
+    assert spark.read.parquet(log).count() == 2
+    land(2, 503)
+    land(3, 200)
+    ingest_job(spark, src, log, rej, ckpt)
+    assert spark.read.parquet(log).count() == 4
+    assert [r.reason for r in spark.read.parquet(rej).collect()] == ["http_status"]
