@@ -99,3 +99,16 @@ SCHEMA_DRIFT_FIELDS = STATUS_DOCS_CTE + """
 )
 SELECT * FROM extra UNION ALL SELECT * FROM lacking
 """
+
+EXPLODE_STATIONS = STATUS_DOCS_CTE + """
+SELECT snapshot_id, fetched_at, entry_index,
+  json_extract_string(e, '$.station_id') AS station_id,
+  json_extract_string(e, '$.eightd_has_available_keys') AS eightd_has_available_keys,
+  json_extract_string(e, '$.num_bikes_available') AS num_bikes_available,
+  json_extract_string(e, '$.num_bikes_disabled') AS num_bikes_disabled,
+  json_extract_string(e, '$.num_docks_available') AS num_docks_available,
+  json_extract_string(e, '$.num_docks_disabled') AS num_docks_disabled,
+  json_extract_string(e, '$.is_renting') AS is_renting,
+  json_extract_string(e, '$.last_reported') AS last_reported
+FROM entries
+"""

@@ -95,7 +95,7 @@ def test_snapshot_files_source(spark, tmp_path):
 
 FEED_JOBS = [
     "snapshot_validation", "union_snapshots", "cycle_copy_consistency", "conform_records",
-    "normalize_status", "feed_freshness", "schema_drift_fields",
+    "normalize_status", "feed_freshness", "schema_drift_fields", "explode_stations",
 ]
 
 
@@ -106,3 +106,19 @@ def test_feed_job_matches_reference_sql(spark, request, folder_fixture, name):
     got = getattr(reports, name)(spark, folder).toPandas()
     want = duck(folder).execute(getattr(ref, name.upper())).df()
     assert diff(got, want, list(want.columns)) == []
+
+
+def test_encoded_messages_parse_back_to_status_rows(spark, mid_dir):
+    status = reports.normalize_status(spark, mid_dir).toPandas().set_index(["snapshot_id", "entry_index"])
+    encoded = reports.encode_messages(spark, mid_dir).toPandas().set_index(["snapshot_id", "entry_index"])
+    assert len(encoded) == len(status)
+    for key, row in encoded.iterrows():
+        parsed = json.loads(row.value)
+        assert list(parsed) == list(snap.STATUS_KEYS)
+        want = status.loc[key]
+        for k in snap.STATUS_KEYS:
+            w = want[k]
+            w = None if w is None or (isinstance(w, float) and w != w) else w
+            assert parsed[k] == (bool(w) if isinstance(w, (bool,)) else w) or (parsed[k] is None and w is None), (key, k)
+    ingest = reports.ingest_status_snapshots(spark, mid_dir).toPandas()
+    assert len(ingest) == len(status)
