@@ -144,13 +144,15 @@ def collapse_copies(df: DataFrame, landed_col: str | None = "landed_at", key: st
 
     Copies of a message normally differ only in landing time; when a later
     copy was damaged on the way, the first landing still carries the message
-    as published.  Spark shuffles the narrow rows once on the id and ranks
-    them there; an id has only a handful of copies, so no group is large.
+    as published.  Spark shuffles the narrow rows once on the id, keeps the
+    rows at the id's earliest landing, and drops exact repeats within the
+    same sorted partition (no second shuffle, no map-side sort).  An id has
+    only a handful of copies, so no group is large.
     """
-    order = [F.col(landed_col).asc_nulls_last()] if landed_col and landed_col in df.columns else [F.lit(0)]
-    ranked = df.withColumn("_copy", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-    out = ranked.filter(F.col("_copy") == 1).drop("_copy")
-    return out
+    if landed_col and landed_col in df.columns:
+        first = F.min(landed_col).over(Window.partitionBy(key))
+        df = df.withColumn("_first", first).filter(F.col(landed_col).eqNullSafe(F.col("_first"))).drop("_first")
+    return df.dropDuplicates([key])
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
