@@ -79,6 +79,13 @@ def explode_stations(docs: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_scan(docs: DataFrame) -> DataFrame:
+    """Usable status documents with their body read into the declared feed schema (scalars as text)."""
+    u = usable_documents(docs)
+    keep = [c for c in ("snapshot_id", "cycle_id", "fetched_at") if c in docs.columns]
+    return u.select(*keep, F.from_json("body", _STATIONS_TEXT, {"allowSingleQuotes": "false"})["data"].alias("data"))
+
+
 def union_snapshots(docs: DataFrame) -> DataFrame:
     """Per poll cycle and station id text: copies of the entry across the cycle's usable documents."""
     entries = explode_stations(docs)

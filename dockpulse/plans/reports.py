@@ -132,6 +132,10 @@ def snapshot_validation(spark: SparkSession, folder: str) -> DataFrame:
     return snap.snapshot_validation(tables.status_snapshots(spark, folder))
 
 
+def snapshot_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return snap.snapshot_scan(tables.status_snapshots(spark, folder))
+
+
 def explode_stations(spark: SparkSession, folder: str) -> DataFrame:
     return snap.explode_stations(tables.status_snapshots(spark, folder)).select(
         "snapshot_id", "fetched_at", "entry_index", *snap.FEED_STATUS_FIELDS

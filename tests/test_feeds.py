@@ -122,3 +122,12 @@ def test_encoded_messages_parse_back_to_status_rows(spark, mid_dir):
             assert parsed[k] == (bool(w) if isinstance(w, (bool,)) else w) or (parsed[k] is None and w is None), (key, k)
     ingest = reports.ingest_status_snapshots(spark, mid_dir).toPandas()
     assert len(ingest) == len(status)
+
+
+def test_snapshot_scan_reads_declared_schema(spark):
+    docs = _docs(spark, [(200, STATUS_BODY), (503, "{}")])
+    rows = snap.snapshot_scan(docs).collect()
+    assert len(rows) == 1
+    stations = rows[0].data.stations
+    assert [s.station_id for s in stations] == ["304", "72", "079"]
+    assert stations[1].num_bikes_available == "5" and stations[2].num_docks_available is None
