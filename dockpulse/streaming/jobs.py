@@ -36,9 +36,31 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def run_to_completion(writer, checkpoint: str):
-    """Start a query that processes everything available, wait for it, and return it."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def state_partitions(spark: SparkSession) -> int:
+    """State-store partitions for a new stateful query: twice the cluster's cores.
+
+    Spark fixes a stateful query's partition count at its first start (and
+    keeps it in the checkpoint), so it is chosen from the cluster size rather
+    than inherited from whatever the session's shuffle setting happens to be.
+    """
+    return max(8, 2 * spark.sparkContext.defaultParallelism)
+
+
+def run_to_completion(writer, checkpoint: str, spark: SparkSession | None = None):
+    """Start a query that processes everything available, wait for it, and return it.
+
+    With ``spark`` given, the query starts with ``state_partitions`` shuffle
+    partitions; the session's own setting is restored once it has started.
+    """
+    previous = None
+    if spark is not None:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions(spark)))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -113,7 +135,7 @@ def station_window_averages_job(
         finally:
             out.unpersist()
 
-    q = run_to_completion(results.writeStream.outputMode("append").foreachBatch(sink), checkpoint + "/averages")
+    q = run_to_completion(results.writeStream.outputMode("append").foreachBatch(sink), checkpoint + "/averages", spark)
     return batch_records(q.recentProgress)
 
 
