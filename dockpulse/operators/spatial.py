@@ -33,6 +33,19 @@ def _cells(lat: Column, lon: Column, size: float) -> tuple[Column, Column]:
     return F.floor(lat / F.lit(size)), F.floor(lon / F.lit(size))
 
 
+def _starting_cell(targets: DataFrame, k: int, floor_deg: float) -> float:
+    """A first cell size at which a 3x3 block holds about ``k`` targets on average (one small aggregate)."""
+    st = targets.agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.max("lat") - F.min("lat")).alias("dlat"),
+        (F.max("lon") - F.min("lon")).alias("dlon"),
+    ).first()
+    if not st or not st["n"]:
+        return floor_deg
+    area = max((st["dlat"] or 0.0) * (st["dlon"] or 0.0), 1e-12)
+    return min(360.0, max(floor_deg, math.sqrt(4 * area * (k + 1) / st["n"])))
+
+
 def nearest(
     sources: DataFrame,
     targets: DataFrame,
@@ -47,10 +60,13 @@ def nearest(
     ``neighbor_id``, ``distance_m`` and the extra target columns.
     """
     checkpoint_root(sources.sparkSession)
+    # Each round reads both inputs again; materialize them once.
+    targets = targets.checkpoint(eager=True)
+    sources = sources.select("id", "lat", "lon").checkpoint(eager=True)
     extra = [c for c in targets.columns if c not in ("id", "lat", "lon")]
-    pending = sources.select("id", "lat", "lon")
+    pending = sources
     results = []
-    size = base_cell_deg
+    size = _starting_cell(targets, k, base_cell_deg)
     offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
     while True:
         coarsest = size >= 360.0
