@@ -4,7 +4,7 @@ A profile is a station's mean fill level (available bikes over available
 bikes plus docks) per UTC minute of a fixed span.  k-means starts from the
 profiles of the stations with the smallest ids, so results do not depend on
 a random seed.  Each round is one Spark pass over the profiles; only the k
-centers travel to the driver.
+centers travel to the Spark driver.
 """
 
 from __future__ import annotations

@@ -30,7 +30,7 @@ WITH first_copy AS (
     CASE WHEN ok THEN TRY_CAST(json_extract_string(jv, '$.available_docks') AS BIGINT) END AS v_ad,
     CASE WHEN ok THEN TRY_CAST(json_extract_string(jv, '$.disabled_docks') AS BIGINT) END AS v_dd
   FROM guarded
-), judged AS (
+), classified AS (
   SELECT *,
     CASE
       WHEN NOT ok THEN 'malformed'
@@ -54,7 +54,7 @@ WITH first_copy AS (
     CASE WHEN t_key = 'BOOLEAN' THEN CAST(json_extract_string(jv, '$.available_key_id') AS BOOLEAN) END AS available_key_id,
     CASE WHEN t_rep IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(jv, '$.last_reported') AS BIGINT) END AS last_reported,
     publish_time, reject_reason, value
-  FROM judged
+  FROM classified
 ), valid AS (
   SELECT * FROM decoded WHERE reject_reason IS NULL
 )
@@ -118,7 +118,7 @@ SELECT w.message_id, w.station_id, w.ws AS window_start, w.ws + INTERVAL 5 SECON
 _PARSED_LINES = """
 WITH f AS (
   SELECT file_path, line_no, line, string_split(line, ',') AS p FROM legacy_average_lines
-), judged AS (
+), classified AS (
   SELECT *, CASE
     WHEN len(p) < 6 THEN 'short'
     WHEN NOT (regexp_full_match(trim(p[2], ' \t\r\n'), '[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)')
@@ -138,7 +138,7 @@ SELECT file_path, line_no,
   CASE WHEN error IS NULL THEN CAST(trim(p[4], ' \t\r\n') AS DOUBLE) END AS avg_available_docks,
   CASE WHEN error IS NULL THEN CAST(trim(p[5], ' \t\r\n') AS DOUBLE) END AS avg_disabled_docks,
   CASE WHEN error IS NULL THEN p[6] END AS window_ts, error
-FROM judged
+FROM classified
 """
 
 RELOADED_AVERAGE_LINES = _PARSED_LINES.replace("FROM legacy_average_lines", "FROM (SELECT DISTINCT file_path, line_no, line FROM legacy_average_lines)") + """
@@ -147,7 +147,7 @@ SELECT file_path, line_no, p[1] AS station_id,
   CAST(trim(p[4], ' \t\r\n') AS DOUBLE) AS avg_available_docks, CAST(trim(p[5], ' \t\r\n') AS DOUBLE) AS avg_disabled_docks,
   p[6] AS window_ts,
   TRY_CAST(try_strptime(trim(p[6], ' \t\r\n'), '%Y-%m-%dT%H:%M:%S.%gZ') AS TIMESTAMP) AT TIME ZONE 'UTC' AS timestamp
-FROM judged WHERE error IS NULL
+FROM classified WHERE error IS NULL
 """
 
 TABLE_ROWS = STATION_WINDOW_MEANS.replace(

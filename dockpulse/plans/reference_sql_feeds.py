@@ -5,14 +5,14 @@ from dockpulse.plans.reference_sql_stations import _int
 STATUS_DOCS_CTE = """
 WITH docs AS (
   SELECT *, http_status = 200 AND coalesce(json_valid(body), false) AS ok0 FROM status_snapshots
-), judged AS (
+), classified AS (
   SELECT *,
     CASE WHEN http_status <> 200 THEN 'http_status'
          WHEN NOT ok0 OR json_type(CASE WHEN ok0 THEN body END) <> 'OBJECT' THEN 'malformed'
          WHEN coalesce(json_type(CASE WHEN ok0 THEN body END, '$.data.stations'), 'NULL') <> 'ARRAY' THEN 'no_stations'
     END AS reason
   FROM docs
-), usable AS (SELECT * FROM judged WHERE reason IS NULL
+), usable AS (SELECT * FROM classified WHERE reason IS NULL
 ), entries AS (
   SELECT snapshot_id, cycle_id, fetched_at, CAST(i AS INTEGER) AS entry_index, json_extract(body, '$.data.stations[' || i || ']') AS e
   FROM usable, range(CAST(json_array_length(body, '$.data.stations') AS BIGINT)) AS r(i)
@@ -22,7 +22,7 @@ WITH docs AS (
 SNAPSHOT_VALIDATION = STATUS_DOCS_CTE + """
 SELECT snapshot_id, reason IS NULL AS usable, reason,
   CASE WHEN reason IS NULL THEN CAST(json_array_length(body, '$.data.stations') AS INTEGER) END AS station_entries
-FROM judged
+FROM classified
 """
 
 UNION_SNAPSHOTS = STATUS_DOCS_CTE + """
@@ -36,7 +36,7 @@ SELECT cycle_id, count(*) AS documents, count(*) FILTER (WHERE reason IS NULL) A
   count(DISTINCT body) FILTER (WHERE reason IS NULL) AS distinct_bodies,
   count(DISTINCT body) FILTER (WHERE reason IS NULL) <= 1 AS identical,
   min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
-FROM judged GROUP BY 1
+FROM classified GROUP BY 1
 """
 
 _CONFORMED = f"""
