@@ -29,8 +29,13 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
         reader = reader.schema(TABLES[name])
     df = reader.parquet(table_path(folder, name))
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without direct access to the cluster (e.g. Spark Connect) read as they are.
+            return df
+        if splits < cores:
             key = SPREAD_KEYS.get(name)
             df = df.repartition(cores, key) if key else df.repartition(cores)
     return df
