@@ -44,6 +44,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if root:
+        try:
+            if not spark.sparkContext.getCheckpointDir():
+                spark.sparkContext.setCheckpointDir(root)
+        except Exception:
+            pass
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
