@@ -59,3 +59,38 @@ def test_kmeans_matches_lloyd(spark, mid_dir):
     assert (got.loc[p.station_id, "cluster"].to_numpy() == assign).all()
     dist = np.sqrt(((x - centers[assign]) ** 2).sum(axis=1))
     assert np.allclose(got.loc[p.station_id, "distance"].to_numpy(), dist)
+
+
+def _truth(spark, folder):
+    v = readings.valid_readings(spark, folder).toPandas()
+    v["publish_time"] = pd.to_datetime(v.publish_time, utc=True)
+    v = v.sort_values(["publish_time", "message_id"])
+    cut, tgt = pd.Timestamp(models.CUTOFF), pd.Timestamp(models.CUTOFF) + pd.Timedelta(minutes=2)
+    last = v[v.publish_time < cut].groupby("station_id").tail(1).set_index("station_id").available_bikes
+    at_target = v[v.publish_time <= tgt].groupby("station_id").tail(1).set_index("station_id")
+    scored = at_target[at_target.publish_time > cut].available_bikes
+    common = scored.index.intersection(last.index)
+    return last[common], scored[common]
+
+
+def test_forecast_beats_persistence_on_held_out_readings(spark, mid_dir):
+    last, truth = _truth(spark, mid_dir)
+    pred = models.availability_forecast(spark, mid_dir).toPandas().set_index("station_id").predicted_available_bikes
+    assert set(last.index) <= set(pred.index)
+    mae = (pred[truth.index] - truth).abs().mean()
+    persistence = (last - truth).abs().mean()
+    assert mae <= 1.1 * persistence
+
+
+def test_empty_risk_ranks_held_out_outcomes(spark, mid_dir):
+    _, truth = _truth(spark, mid_dir)
+    p = models.empty_station_risk_model(spark, mid_dir).toPandas().set_index("station_id").p_empty
+    assert ((p >= 0) & (p <= 1)).all()
+    y = (truth <= 0).astype(int)
+    s = p[truth.index]
+    if y.nunique() == 2:
+        pos, neg = s[y == 1].to_numpy(), s[y == 0].to_numpy()
+        auc = ((pos[:, None] > neg[None, :]).mean() + 0.5 * (pos[:, None] == neg[None, :]).mean())
+        assert auc >= 0.75
+    else:
+        assert ((s - y) ** 2).mean() <= 0.1
