@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -61,30 +62,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (needed by pandas-based stateful steps).
+    """Make this package importable by Python workers, once per application.
 
-    Zips the installed package once per application into the shared
-    checkpoint folder and registers it with ``addPyFile``.
+    The archive is written to a folder of the submitting process; Spark hands it
+    to the executors itself.
     """
-    import shutil
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_run_dir(spark, "pyfiles")
-    archive = shutil.make_archive(
-        os.path.join(target.removeprefix("file:"), "dockpulse"), "zip", os.path.dirname(package_dir), "dockpulse"
-    )
-    spark.sparkContext.addPyFile(archive)
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="dockpulse-")) / f"{package.name}.zip"
+    with zipfile.ZipFile(archive, "w") as out:
+        for source in sorted(package.rglob("*.py")):
+            out.write(source, source.relative_to(package.parent))
+    spark.sparkContext.addPyFile(str(archive))
     _SHIPPED.add(app)
