@@ -17,8 +17,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from dockpulse.llm.common import table, text_function, written
 EXAMPLES = 8_000
 TERMS = 300
 TERM_EXAMPLES = 5  # examples a term must occur in
+TERM_RATIO = 4  # how much more frequent a term must be in toxic examples than in others
 NEIGHBOURS = 40
 BACKGROUND = 0.1  # weight of a word that is no term
 BLOCK = 64
@@ -88,6 +91,8 @@ class ExampleIndex:
             for at, weight in entry:
                 self.weights[at, i] = weight
         self.block_max = self.weights.reshape(len(terms) + 1, blocks, BLOCK).max(axis=2)
+        # Texts without any term share one direction, and so one score.
+        self.plain_score = self._vote(*self.vector({}, 1))
 
     def vector(self, counts: dict[int, int], words: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and weights of a text's unit vector; the last position is the background."""
@@ -97,9 +102,11 @@ class ExampleIndex:
 
     def score(self, counts: dict[int, int], words: int) -> float:
         """Share of toxic votes among the nearest examples; 0 without examples."""
+        return self._vote(*self.vector(counts, words)) if counts else self.plain_score
+
+    def _vote(self, at: np.ndarray, weights: np.ndarray) -> float:
         if not len(self.copies):
             return 0.0
-        at, weights = self.vector(counts, words)
         weights = weights.astype(np.float32)
         bounds = weights @ self.block_max[at]
         near, found = np.zeros(0, dtype=int), np.zeros(0, dtype=np.float32)
@@ -140,18 +147,20 @@ def fit_examples(docs: DataFrame, labels: DataFrame, id_column: str, text_column
     in_toxic, in_clean = (F.sum("toxic") + 0.5) / (toxic + 1), (F.count("*") - F.sum("toxic") + 0.5) / (clean + 1)
     chosen = (
         sample.select(F.explode(terms_of("text")).alias("term"), "toxic").groupBy("term")
-        .agg(F.count("*").alias("examples"), ((in_toxic - in_clean) * F.log(in_toxic / in_clean)).alias("gain"), (in_toxic > in_clean).alias("marks"))
-        .filter(F.col("marks") & (F.col("examples") >= TERM_EXAMPLES)).orderBy(F.desc("gain"), "term").limit(TERMS)
+        .agg(F.count("*").alias("examples"), ((in_toxic - in_clean) * F.log(in_toxic / in_clean)).alias("gain"), (in_toxic / in_clean).alias("ratio"))
+        .filter((F.col("ratio") >= TERM_RATIO) & (F.col("examples") >= TERM_EXAMPLES)).orderBy(F.desc("gain"), "term").limit(TERMS)
     )
     terms = [row["term"] for row in chosen.collect()]
     if not terms:
         return ExampleIndex([], np.zeros(0), [({}, 0, row["toxic"]) for row in sample.select("toxic").collect()])
 
-    def present():
+    def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = TermCounter(terms)
-        return lambda text: list(count(text)[0])
+        for batch in batches:
+            held = Counter(i for text in batch.column(0).to_pylist() for i in count(text)[0])
+            yield pa.RecordBatch.from_pydict({"at": pa.array(held.keys(), pa.int32()), "texts": pa.array(held.values(), pa.int64())})
 
-    held = docs.select(F.explode(text_function(spark, "array<int>", present)(text_column)).alias("at")).groupBy("at").count()
+    held = docs.select(text_column).mapInArrow(present, "at int, texts long").groupBy("at").agg(F.sum("texts"))
     documents, frequency = docs.count(), dict(held.collect())
     rarity = np.array([np.log((1 + documents) / (1 + frequency.get(i, 0))) + 1 for i in range(len(terms))])
 
