@@ -16,25 +16,25 @@ import heapq
 import os
 import re
 from collections.abc import Iterator, Sequence
-from itertools import chain
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.llm.common import table
+from dockpulse.llm.common import data_type, table
 from dockpulse.session import ship_package
 
 # Split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WIDE_SPACE = re.compile(r" (?!\S)")
 VOCABULARY = "byte_bpe_50k.tiktoken"
-KNOWN_SPLITS = 700_000  # words and splits whose ids a worker remembers
+KNOWN_SPLITS = 500_000  # words and splits whose ids a worker remembers
 LONG_SPLIT = 256  # bytes; a recursive step contracts one pair, so longer splits use a queue
-BATCH_TOKENS = 1_000_000  # tokens decoded by one query
+BATCH_CHARS = 2_000_000  # text encoded, or tokens decoded, at a time
 
 # ``spot`` numbers the bytes of all splits: the split in the upper bits, the byte's place below.
 ENCODE = """
@@ -68,10 +68,9 @@ class ByteBpe:
         ranks = self.ranks
         merges = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.ids = list(range(max(ranks.values()) + 1))  # one shared object for each id keeps ``known`` small
         self.pattern = regex.compile(PATTERN)
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.known: dict[str, bytes] = {}  # ids as packed 32-bit integers
+        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         columns = dict(zip(("first", "second", "merged"), map(pa.array, zip(*merges))))
         self._load("merges", columns)
         # A byte is held as the character of the same number, so that text functions apply to it.
@@ -85,7 +84,7 @@ class ByteBpe:
         self.database.execute(f"create table {name} as select * from incoming")
         self.database.unregister("incoming")
 
-    def _contract_long(self, split: bytes) -> tuple[int, ...]:
+    def _contract_long(self, split: bytes) -> list[int]:
         """The same contraction for a long split, with a queue of its pairs."""
         parts, after = [split[i : i + 1] for i in range(len(split))], list(range(1, len(split) + 1))
         before = list(range(-1, len(split) - 1))
@@ -103,7 +102,7 @@ class ByteBpe:
             for j in (before[i], i):
                 if j >= 0 and (r := rank(j)) is not None:
                     heapq.heappush(queue, (r, j, len(parts[j]) + len(parts[after[j]])))
-        return tuple(self.ranks[p] for p in parts if p)
+        return [self.ranks[p] for p in parts if p]
 
     def _learn(self, splits: list[str]) -> None:
         """Add the ids of new splits to ``known``."""
@@ -111,9 +110,9 @@ class ByteBpe:
         for split in splits:
             raw = split.encode()
             if raw in self.ranks:
-                self.known[split] = (self.ranks[raw],)
+                self.known[split] = packed([self.ranks[raw]])
             elif len(raw) > LONG_SPLIT:
-                self.known[split] = self._contract_long(raw)
+                self.known[split] = packed(self._contract_long(raw))
             else:
                 rest.append((split, raw))
         if not rest:
@@ -124,9 +123,9 @@ class ByteBpe:
         start = {"spot": (np.repeat(np.arange(len(rest)), sizes) << 20) | place, "id": ids}
         self.database.register("start", pa.table(start))
         found = self.database.sql(ENCODE).to_arrow_table().column("ids").combine_chunks()
-        flat, ends = [self.ids[i] for i in found.values.to_numpy()], found.offsets.to_pylist()
+        ids, ends = packed(found.values), (4 * found.offsets.to_numpy()).tolist()
         for (split, _), a, b in zip(rest, ends, ends[1:]):
-            self.known[split] = tuple(flat[a:b])
+            self.known[split] = ids[a:b]
 
     def _words(self, text: str | None) -> list[str]:
         """Parts of a text, cut before every space that a visible character follows.
@@ -138,8 +137,12 @@ class ByteBpe:
             return self.pattern.findall(text or "")
         return text.replace(" ", "\0 ").split("\0")
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
-        """Token ids of each text; null and empty texts have none."""
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Lists of token ids; null and empty texts have none."""
+        encoded = [self._encode(batch.to_pylist()) for batch in batches(texts, pc.fill_null(pc.binary_length(texts), 0))]
+        return pa.concat_arrays(encoded) if encoded else pa.array([], pa.list_(pa.int32()))
+
+    def _encode(self, texts: list[str | None]) -> pa.Array:
         words = [self._words(text) for text in texts]
         used = set().union(*words)
         new = [w for w in used if w not in self.known]
@@ -152,23 +155,34 @@ class ByteBpe:
         ids = self.known
         for word, found in splits.items():
             if len(found) != 1:
-                ids[word] = tuple(i for s in found for i in ids[s])
-        return [list(chain.from_iterable(map(ids.__getitem__, w))) for w in words]
-
-    def decode(self, encoded: list[list[int] | None]) -> list[bytes]:
-        """The bytes that each list of ids stands for."""
-        decoded, start = [b""] * len(encoded), 0
-        while start < len(encoded):
-            end, size = start, 0
-            while end < len(encoded) and (end == start or size + len(encoded[end] or ()) <= BATCH_TOKENS):
-                size += len(encoded[end] or ())
-                end += 1
-            rows = {"text": pa.array(range(start, end)), "ids": pa.array([x or [] for x in encoded[start:end]], pa.list_(pa.int32()))}
-            self.database.register("encoded", pa.table(rows))
-            for text, joined in self.database.execute(DECODE).fetchall():
-                decoded[text] = joined.encode("latin-1")
-            start = end
-        return decoded
+                ids[word] = b"".join([ids[s] for s in found])
+        texts_ids = [b"".join(map(ids.__getitem__, w)) for w in words]
+        ends = np.cumsum([0, *(len(x) // 4 for x in texts_ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(texts_ids), dtype=np.int32))
+
+    def decode(self, encoded: pa.Array) -> pa.Array:
+        """The bytes that each list of ids stands for; a null list stands for none."""
+        decoded = []
+        for batch in batches(encoded, pc.fill_null(pc.list_value_length(encoded), 0)):
+            self.database.register("encoded", pa.table({"text": pa.array(range(len(batch))), "ids": batch}))
+            joined = dict(self.database.execute(DECODE).fetchall())
+            decoded += [(joined[i] or "").encode("latin-1") for i in range(len(batch))]
+        return pa.array(decoded, pa.binary())
+
+
+def packed(ids: pa.Array | list[int]) -> bytes:
+    return np.asarray(ids, dtype=np.int32).tobytes()
+
+
+def batches(rows: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``BATCH_CHARS`` in size; a larger row is a slice of its own."""
+    ends = np.cumsum(sizes.to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(rows):
+        done = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, done + BATCH_CHARS, side="right")))
+        yield rows.slice(start, end - start)
+        start = end
 
 
 @functools.cache
@@ -187,7 +201,7 @@ def encode(text: str | Column, path: str) -> Column:
 
     def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in parts:
-            yield pa.array(load(path).encode(part.to_pylist()), pa.list_(pa.int32()))
+            yield load(path).encode(part)
 
     return F.arrow_udf(run, "array<int>")(text)
 
@@ -197,18 +211,30 @@ def decode(ids: str | Column, path: str) -> Column:
 
     def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in parts:
-            yield pa.array(load(path).decode(part.to_pylist()), pa.binary())
+            yield load(path).decode(part)
 
     return F.arrow_udf(run, "binary")(ids)
 
 
+def round_trip(text: str | Column, path: str) -> Column:
+    """Column ``struct<ids, decoded>``: token ids and the bytes decoded from them, in one worker."""
+    kind = "ids array<int>, decoded binary"
+
+    def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in parts:
+            ids = load(path).encode(part)
+            yield pa.StructArray.from_arrays([ids, load(path).decode(ids)], names=["ids", "decoded"])
+
+    return F.arrow_udf(run, data_type(kind)).asNondeterministic()(text)
+
+
 def encode_documents(
     docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text", keep: Sequence[str] = ()
 ) -> DataFrame:
     """Id, the columns to ``keep``, token ids and the bytes decoded from them again, one row per document."""
     ship_package(docs.sparkSession)
-    encoded = docs.select(id_column, *keep, encode(text_column, path).alias("ids"))
-    return encoded.select(id_column, *keep, "ids", decode("ids", path).alias("decoded"))
+    encoded = docs.select(id_column, *keep, round_trip(text_column, path).alias("encoded"))
+    return encoded.select(id_column, *keep, "encoded.*")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
