@@ -56,5 +56,5 @@ def to_text(v: Column) -> Column:
 
 def truthy(text: Column) -> Column:
     """Truthiness of a feed flag given as text: non-zero numbers and 'true' (any case); never NULL."""
-    num = F.trim(text).try_cast("double")
+    num = F.when(text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double"))
     return F.coalesce((num.isNotNull() & (num != 0)) | (F.lower(text) == "true"), F.lit(False))

@@ -7,7 +7,7 @@ once into a VARIANT; entries keep their array position as ``entry_index``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,11 +19,21 @@ HTTP_STATUS, MALFORMED, NO_STATIONS = "http_status", "malformed", "no_stations"
 
 # Feed entries read with every declared field as text (numbers keep their JSON spelling).
 _ENTRY_TEXT = T.StructType([T.StructField(f, T.StringType()) for f in FEED_STATUS_FIELDS])
+# Entries are first read as text each, so that one that is no object does not void its neighbours.
 _STATIONS_TEXT = T.StructType(
-    [T.StructField("data", T.StructType([T.StructField("stations", T.ArrayType(_ENTRY_TEXT))]))]
+    [T.StructField("data", T.StructType([T.StructField("stations", T.ArrayType(T.StringType()))]))]
 )
 
 
+def _entry_texts() -> Column:
+    return F.from_json("body", _STATIONS_TEXT, {"allowSingleQuotes": "false"})["data"]["stations"]
+
+
+def _entry(text: Column) -> Column:
+    """The declared fields of an entry's text; NULL when it is no object."""
+    return F.when(text.startswith("{"), F.from_json(text, _ENTRY_TEXT, {"allowSingleQuotes": "false"}))
+
+
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_w`` (parsed body), ``_stations`` (array of VARIANT entries) and ``reason``."""
     parsed = docs.withColumn("_w", sj.wrapped_parse(body))
@@ -69,9 +79,8 @@ def entry_variants(docs: DataFrame) -> DataFrame:
 def explode_stations(docs: DataFrame) -> DataFrame:
     """One row per station entry of each usable document, feed scalars kept as their JSON text."""
     u = usable_documents(docs)
-    text = F.from_json("body", _STATIONS_TEXT, {"allowSingleQuotes": "false"})
     keep = [c for c in ("snapshot_id", "cycle_id", "fetched_at") if c in docs.columns]
-    rows = u.select(*keep, F.posexplode(text["data"]["stations"]).alias("entry_index", "_e"))
+    rows = u.select(*keep, F.posexplode(_entry_texts()).alias("entry_index", "_text")).withColumn("_e", _entry(F.col("_text")))
     return rows.select(
         *keep,
         F.col("entry_index").cast("int").alias("entry_index"),
@@ -83,7 +92,7 @@ def snapshot_scan(docs: DataFrame) -> DataFrame:
     """Usable status documents with their body read into the declared feed schema (scalars as text)."""
     u = usable_documents(docs)
     keep = [c for c in ("snapshot_id", "cycle_id", "fetched_at") if c in docs.columns]
-    return u.select(*keep, F.from_json("body", _STATIONS_TEXT, {"allowSingleQuotes": "false"})["data"].alias("data"))
+    return u.select(*keep, F.struct(F.transform(_entry_texts(), _entry).alias("stations")).alias("data"))
 
 
 def union_snapshots(docs: DataFrame) -> DataFrame:
@@ -94,32 +103,28 @@ def union_snapshots(docs: DataFrame) -> DataFrame:
     return per_station.join(per_cycle, "cycle_id").select("cycle_id", "station_id", "copies", "documents")
 
 
-def conform_records(docs: DataFrame) -> DataFrame:
-    """Entries fitted to the declared record types; unknown fields dropped, bad values NULL."""
-    ev = entry_variants(docs)
-    e = F.col("_entry")
+def conform_records(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Entries fitted to the declared record types; unknown fields dropped, bad values NULL.
+
+    ``keep`` names columns of the document to carry along.
+    """
 
     def f(name: str):
-        return sj.field(e, f"$.{name}")
+        return sj.field(F.col("_entry"), f"$.{name}")
 
-    raw = explode_stations(docs).select("snapshot_id", "entry_index", "is_renting")
-    conformed = ev.select(
+    return entry_variants(docs).select(
         "snapshot_id",
         "entry_index",
         cf.to_bigint(f("station_id")).alias("station_id"),
         cf.to_boolean(f("eightd_has_available_keys")).alias("eightd_has_available_keys"),
         *[cf.to_bigint(f(n)).alias(n) for n in ("num_bikes_available", "num_bikes_disabled", "num_docks_available", "num_docks_disabled")],
+        cf.to_text(f("is_renting")).alias("is_renting"),
         cf.to_bigint(f("last_reported")).alias("last_reported"),
-    )
-    out = conformed.join(raw, ["snapshot_id", "entry_index"])
-    return out.select(
-        "snapshot_id", "entry_index", "station_id", "eightd_has_available_keys",
-        "num_bikes_available", "num_bikes_disabled", "num_docks_available", "num_docks_disabled",
-        "is_renting", "last_reported",
+        *keep,
     )
 
 
-def normalize_status(conformed: DataFrame) -> DataFrame:
+def normalize_status(conformed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rename conformed feed fields to station-status names; ``rent_status`` is the truthiness of is_renting."""
     return conformed.select(
         "snapshot_id",
@@ -132,28 +137,26 @@ def normalize_status(conformed: DataFrame) -> DataFrame:
         F.col("num_docks_disabled").alias("disabled_docks"),
         cf.truthy(F.col("is_renting")).alias("rent_status"),
         "last_reported",
+        *keep,
     )
 
 
 STATUS_KEYS = ("station_id", "available_key_id", "available_bikes", "disabled_bikes", "available_docks", "disabled_docks", "rent_status", "last_reported")
 
 
+def message_text() -> Column:
+    """JSON text of a normalized entry, keys in declared order and NULLs written out."""
+    return F.to_json(F.struct(*[F.col(k) for k in STATUS_KEYS]), {"ignoreNullFields": "false"})
+
+
 def encode_messages(status: DataFrame) -> DataFrame:
-    """JSON message text with keys in declared order and NULLs written out."""
-    value = F.to_json(F.struct(*[F.col(k) for k in STATUS_KEYS]), {"ignoreNullFields": "false"})
-    return status.select("snapshot_id", "entry_index", value.alias("value"))
+    return status.select("snapshot_id", "entry_index", message_text().alias("value"))
 
 
 def status_messages(docs: DataFrame) -> DataFrame:
     """Normalized entries with their encoded message and the document's fetch time as publish time."""
-    status = normalize_status(conform_records(docs))
-    encoded = encode_messages(status)
-    times = docs.select("snapshot_id", F.col("fetched_at").alias("publish_time"))
-    return (
-        status.join(encoded, ["snapshot_id", "entry_index"])
-        .join(times, "snapshot_id")
-        .select("snapshot_id", "entry_index", "station_id", "value", "publish_time")
-    )
+    status = normalize_status(conform_records(docs, ("fetched_at",)), ("fetched_at",))
+    return status.select("snapshot_id", "entry_index", "station_id", message_text().alias("value"), F.col("fetched_at").alias("publish_time"))
 
 
 def feed_freshness(docs: DataFrame, stale_seconds: int = 300) -> DataFrame:
@@ -164,9 +167,7 @@ def feed_freshness(docs: DataFrame, stale_seconds: int = 300) -> DataFrame:
         "fetched_at",
         F.when(upd_t == "BIGINT", F.try_variant_get("_w", "$[0].last_updated", "bigint")).alias("last_updated"),
     )
-    status = normalize_status(conform_records(docs)).select("snapshot_id", "last_reported")
-    fetched = docs.select("snapshot_id", "fetched_at")
-    entries = status.join(fetched, "snapshot_id")
+    entries = conform_records(docs, ("fetched_at",))
     cutoff = F.unix_micros("fetched_at") / F.lit(1_000_000.0) - F.lit(float(stale_seconds))
     per_doc = entries.groupBy("snapshot_id").agg(
         F.count(F.lit(1)).alias("entries"),

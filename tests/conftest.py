@@ -10,9 +10,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-LANDED_TABLES = ("station_messages", "status_snapshots", "info_snapshots", "legacy_average_lines")
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from dockpulse.session import build_session
@@ -55,15 +52,3 @@ def odd_dir(data_root):
     if not os.path.isdir(path):
         pytest.skip("no odd-rows folder beside the test data")
     return path
-
-
-def duck(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in LANDED_TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{path}'")
-    return con

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -82,3 +83,19 @@ def diff(actual: pd.DataFrame, expected: pd.DataFrame, columns: list[str] | None
             if len(out) >= limit:
                 break
     return out
+
+
+LANDED_TABLES = ("station_messages", "status_snapshots", "info_snapshots", "legacy_average_lines")
+
+
+def duck(folder: str):
+    """A DuckDB connection with the landed tables of a folder as views."""
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in LANDED_TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{path}'")
+    return con

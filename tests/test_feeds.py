@@ -6,13 +6,15 @@ import datetime as dt
 import json
 
 import pytest
-from conftest import duck
-from frames import diff
+from frames import diff, duck
+from pyspark.sql import functions as F
 
+from dockpulse.functions.conform import truthy
 from dockpulse.operators import snapshots as snap
 from dockpulse.plans import reference_sql_feeds as ref
 from dockpulse.plans import reports
 from dockpulse.operators import stations as st
+from dockpulse.schemas import STATUS_SNAPSHOTS
 from dockpulse.sources.feeds import read_snapshot_files
 
 T0 = dt.datetime(2020, 3, 5, 18, 0, tzinfo=dt.timezone.utc)
@@ -131,3 +133,19 @@ def test_snapshot_scan_reads_declared_schema(spark):
     stations = rows[0].data.stations
     assert [s.station_id for s in stations] == ["304", "72", "079"]
     assert stations[1].num_bikes_available == "5" and stations[2].num_docks_available is None
+
+
+def test_entries_that_are_no_objects_keep_their_row(spark):
+    # A made-up document whose entries are deliberately of every JSON kind.
+    body = '{"data": {"stations": [{"station_id": "7", "is_renting": 1}, 5, "x", [1], null]}}'
+    docs = spark.createDataFrame([(1, 1, dt.datetime(2026, 6, 1), 200, body)], STATUS_SNAPSHOTS)
+    assert [r.station_id for r in snap.explode_stations(docs).orderBy("entry_index").collect()] == ["7", None, None, None, None]
+    messages = snap.status_messages(docs)
+    assert messages.count() == 5
+    plan = messages._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_renting_flags(spark):
+    flags = spark.createDataFrame([("1",), ("TRUE",), ("2.5",), ("0",), ("NaN",), ("1d",), ("0x1p3",), (None,)], "flag string")
+    assert [r[0] for r in flags.select(truthy(F.col("flag"))).collect()] == [True, True, True, False, False, False, False, False]

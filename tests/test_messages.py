@@ -5,8 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import duck
-from frames import diff
+from frames import diff, duck
 
 from dockpulse.operators import messages as msg
 from dockpulse.plans import reference_sql as ref

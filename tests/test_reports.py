@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import duck
-from frames import diff
+from frames import diff, duck
 
 from dockpulse.plans import reference_sql_reports as ref
 from dockpulse.plans import reports
