@@ -61,10 +61,10 @@ def message_lateness_profile(messages: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_stations_per_minute(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reporting stations per UTC minute."""
+def approx_distinct_stations_per_minute(readings: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct reporting stations per UTC minute; small counts come out exact."""
     return readings.groupBy(minute_start("publish_time").alias("minute_start")).agg(
-        F.approx_count_distinct("station_id", rsd).alias("stations_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("station_id", log_buckets)).alias("stations_estimate")
     )
 
 
