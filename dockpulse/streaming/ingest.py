@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dockpulse.operators import snapshots as snap
 from dockpulse.schemas import STATUS_SNAPSHOTS
+from dockpulse.sinks.writers import query_id
 from dockpulse.streaming.jobs import run_to_completion
 
 
@@ -30,7 +31,8 @@ def ingest_job(spark: SparkSession, source: str, log_path: str, rejects_path: st
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            tag = F.lit(str(batch_id))
+            # The query id keeps batches of another checkpoint apart from these.
+            tag = F.lit(f"{query_id(spark, checkpoint)}_{batch_id}")
             (
                 snap.status_messages(batch).select("value", "publish_time").withColumn("batch_id", tag)
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log_path)

@@ -21,7 +21,7 @@ from dockpulse.operators.windows import WINDOW_LENGTH, WINDOW_SLIDE
 from dockpulse.schemas import STATION_MESSAGES
 from dockpulse.session import ship_package
 from dockpulse.sinks import writers
-from dockpulse.streaming.progress import batch_records
+from dockpulse.streaming.progress import ProgressLog
 
 WATERMARK_DELAY = "5 seconds"
 # Redeliveries land up to a few minutes after the first copy; ids are remembered this long.
@@ -106,13 +106,13 @@ def station_window_averages_job(
     quarantine_path: str | None = None,
     delay: str = WATERMARK_DELAY,
     end_marker_station: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> list[dict]:
     """Run the averaging job over everything landed in ``source``; return per-batch progress.
 
     Invalid messages go to ``quarantine_path`` with their reason; each
-    emitted window is appended once to the table (keyed by batch, so a replay
-    replaces its batch) and written to its own text file.  Rows of
+    emitted window is appended once to the table (keyed by query and batch, so a
+    replay replaces its batch) and written to its own text file.  Rows of
     ``end_marker_station`` (a control message that closes all windows at
     shutdown) are dropped before the sinks.
     """
@@ -130,13 +130,17 @@ def station_window_averages_job(
         out = batch if end_marker_station is None else batch.filter(F.col("station_id") != end_marker_station)
         out.persist()
         try:
-            writers.append_table_batch(ln.to_table_rows(out), table_path, batch_id)
+            writers.append_table_batch(ln.to_table_rows(out), table_path, writers.query_id(spark, f"{checkpoint}/averages"), batch_id)
             writers.write_window_files(ln.format_average_lines(out), text_path)
         finally:
             out.unpersist()
 
-    q = run_to_completion(results.writeStream.outputMode("append").foreachBatch(sink), checkpoint + "/averages", spark)
-    return batch_records(q.recentProgress)
+    log = ProgressLog()
+    spark.streams.addListener(log)
+    try:
+        return log.of(run_to_completion(results.writeStream.outputMode("append").foreachBatch(sink), checkpoint + "/averages", spark))
+    finally:
+        spark.streams.removeListener(log)
 
 
 def deduplicated_stream(stream: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:

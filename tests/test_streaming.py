@@ -9,6 +9,7 @@ import os
 
 import pandas as pd
 
+from dockpulse.sinks import writers
 from dockpulse.streaming import jobs
 
 T0 = dt.datetime(2020, 3, 5, 18, 0, 0, tzinfo=dt.timezone.utc)
@@ -41,7 +42,7 @@ def test_watermark_emission_late_rows_and_restarts(spark, tmp_path):
 
     _land(spark, src, [("A", 500, 10), ("B", 3000, 1)], 1)
     run()
-    first = spark.read.parquet(table).toPandas()
+    first = writers.read_table(spark, table).toPandas()
     assert sorted(zip(first.station_id, first.available_bikes)) == [("A", 10.0)] * 3
 
     _land(spark, src, [("A", 900, 20), ("C", -10000, 7)], 2)
@@ -50,7 +51,7 @@ def test_watermark_emission_late_rows_and_restarts(spark, tmp_path):
 
     _land(spark, src, [("Z", 60000, 0)], 3)
     run()
-    rows = spark.read.parquet(table).toPandas()
+    rows = writers.read_table(spark, table).toPandas()
     rows["label"] = pd.to_datetime(rows["timestamp"], utc=True).dt.strftime("%S.%f").str[:6]
     got = sorted(zip(rows.station_id, rows.label, rows.available_bikes))
     assert got == sorted(
@@ -61,7 +62,7 @@ def test_watermark_emission_late_rows_and_restarts(spark, tmp_path):
     assert len(files) == 8
     # Replaying the same input on the same checkpoint adds nothing.
     run()
-    assert len(spark.read.parquet(table).toPandas()) == 10
+    assert len(writers.read_table(spark, table).toPandas()) == 10
 
 
 def test_ingest_publishes_each_document_once(spark, tmp_path):
