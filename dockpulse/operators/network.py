@@ -102,9 +102,15 @@ def empty_station_alternatives(readings: DataFrame, dim: DataFrame, as_of: str |
     )
 
 
-def rebalancing_needs_by_region(readings: DataFrame, dim: DataFrame, as_of: str | dt.datetime) -> DataFrame:
+def station_gaps(readings: DataFrame, dim: DataFrame, as_of: str | dt.datetime) -> DataFrame:
+    """Stations with a capacity and the ``gap`` of bikes that leaves them half full (negative: spare bikes)."""
     s = _states(readings, dim, as_of).filter(F.col("capacity") > 0)
-    gap = F.floor(F.col("capacity") / 2) - F.col("available_bikes")
+    return s.withColumn("gap", F.floor(F.col("capacity") / 2) - F.col("available_bikes"))
+
+
+def rebalancing_needs_by_region(readings: DataFrame, dim: DataFrame, as_of: str | dt.datetime) -> DataFrame:
+    s = station_gaps(readings, dim, as_of)
+    gap = F.col("gap")
     return s.groupBy("region_id").agg(
         F.count(F.lit(1)).alias("stations"),
         F.coalesce(F.sum(F.when(gap > 0, gap)), F.lit(0)).cast("bigint").alias("deficit"),

@@ -48,6 +48,7 @@ LEGACY_AVERAGE_LINES = T.StructType(
 
 TABLES = {
     "station_messages": STATION_MESSAGES,
+    "archived_messages": STATION_MESSAGES,
     "status_snapshots": STATUS_SNAPSHOTS,
     "info_snapshots": INFO_SNAPSHOTS,
     "legacy_average_lines": LEGACY_AVERAGE_LINES,

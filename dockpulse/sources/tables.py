@@ -23,6 +23,10 @@ def station_messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "station_messages")
 
 
+def archived_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "archived_messages")
+
+
 def status_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "status_snapshots")
 
