@@ -47,7 +47,7 @@ def station_history_job(spark: SparkSession, folder: str, table_path: str) -> Da
         old = current.select("station_id", F.col("valid_from").alias("fetched_at"), F.lit(-1).cast("bigint").alias("snapshot_id"), *st.ATTRIBUTES)
         fresh = old.unionByName(fresh)
     merged = st.versions_from_listings(fresh)
-    kt._replace(spark, merged, table_path)
+    kt.replace_table(spark, merged, table_path)
     return spark.read.parquet(table_path)
 
 

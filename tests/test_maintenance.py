@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from frames import diff
 
-from dockpulse.plans import maintenance, reports
+from dockpulse.plans import maintenance, readings, reports
 
 
 def test_reruns_leave_tables_unchanged(spark, small_dir, tmp_path):
@@ -29,3 +29,13 @@ def test_reruns_leave_tables_unchanged(spark, small_dir, tmp_path):
     l1 = maintenance.deduplicated_log_job(spark, small_dir, log).toPandas()
     l2 = maintenance.deduplicated_log_job(spark, small_dir, log).toPandas()
     assert len(l1) == len(l2) and l1.message_id.is_unique
+
+
+def test_rejects_are_set_aside_once(spark, small_dir, tmp_path):
+    messages, documents = str(tmp_path / "messages"), str(tmp_path / "documents")
+    for _ in range(2):
+        maintenance.quarantine_messages(spark, small_dir, messages)
+        maintenance.quarantine_status_documents(spark, small_dir, documents)
+    assert spark.read.parquet(messages).count() == readings.reject_invalid_messages(spark, small_dir).count()
+    usable = reports.snapshot_validation(spark, small_dir).filter("not usable").count()
+    assert spark.read.parquet(documents).count() == usable
