@@ -28,7 +28,7 @@ from dockpulse.llm.common import table
 from dockpulse.session import ship_package
 
 PASSAGE_CHARS = 80
-CHARS_PER_EDIT = 16
+CHARS_PER_EDIT = 12
 BLOCK_CHARS = 4_000_000  # benchmark text searched for in one pass over the documents
 
 
