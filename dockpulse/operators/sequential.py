@@ -123,3 +123,40 @@ def state_intervals(readings: DataFrame, condition: Column, key: str = "station_
             (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(1_000_000.0)
         ).alias("duration_seconds"),
     )
+
+
+def each_second(df: DataFrame, first: str, last: str, name: str) -> DataFrame:
+    """Every row once for each whole second from ``first`` to ``last``, both included, as column ``name``.
+
+    Spans are cut at full hours, so no row holds more seconds than one hour has.
+    """
+    a, z = F.unix_seconds(first), F.unix_seconds(last)
+    hours = df.withColumn("_hour", F.explode(F.sequence(F.floor(a / 3600) * 3600, F.floor(z / 3600) * 3600, F.lit(3600).cast("bigint"))))
+    seconds = F.sequence(F.greatest(a, F.col("_hour")), F.least(z, F.col("_hour") + 3599))
+    return hours.withColumn("_second", F.explode(seconds)).withColumn(name, F.timestamp_seconds("_second")).drop("_hour", "_second")
+
+
+def running_over_time(
+    df: DataFrame, measures: dict[str, Column], how: str, time_col: str, earlier_only: bool = False, slice_seconds: int = 3600
+) -> DataFrame:
+    """Add running sums, minima or maxima (``how``) over all rows up to each row's time.
+
+    ``df`` has one row per ``time_col``.  Rows are ordered within slices of time;
+    only one summary row per slice meets those of all other slices.  With
+    ``earlier_only`` a row's own values do not count.
+    """
+    aggregate = {"sum": F.sum, "min": F.min, "max": F.max}[how]
+    sliced = add_slice(df.withColumns({f"_v_{n}": m for n, m in measures.items()}), time_col, slice_seconds)
+    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = sliced.groupBy("_slice").agg(*[aggregate(f"_v_{n}").alias(f"_v_{n}") for n in measures])
+    slices = slices.select("_slice", *[aggregate(f"_v_{n}").over(before).alias(f"_b_{n}") for n in measures])
+    within = Window.partitionBy("_slice").orderBy(time_col).rowsBetween(Window.unboundedPreceding, -1 if earlier_only else 0)
+    joined = sliced.withColumns({f"_w_{n}": aggregate(f"_v_{n}").over(within) for n in measures}).join(slices, "_slice")
+
+    def total(name: str) -> Column:
+        parts = [F.col(f"_w_{name}"), F.col(f"_b_{name}")]
+        if how == "sum":
+            return F.coalesce(parts[0], F.lit(0)) + F.coalesce(parts[1], F.lit(0))
+        return (F.least if how == "min" else F.greatest)(*parts)
+
+    return joined.select(*df.columns, *[total(n).alias(n) for n in measures])

@@ -1,16 +1,16 @@
 """Nearest-neighbour search on great-circle distance without comparing all pairs.
 
-Points are bucketed into square latitude/longitude cells.  A source point
-compares itself only with targets in its own and the eight surrounding
-cells, at a cell size that doubles each round.  A source is settled once it
-has ``k`` candidates within the radius that the 3x3 block is guaranteed to
-cover; only unsettled sources go on to the next, coarser round.  At the
-coarsest level one cell spans the globe, so every source is settled exactly.
+Points lie on the unit sphere and are bucketed into cubes by their x, y and z,
+so neither poles nor the 180th meridian matter.  A source point compares itself
+only with targets in its own and the 26 surrounding cubes, which hold every point
+nearer than the edge of a cube.  A source is settled once ``k`` candidates lie
+within that distance; the others go on to cubes of twice the size.  The largest
+cubes cover the sphere, so every source is settled exactly.
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from dockpulse.session import checkpoint_root
 
 EARTH_RADIUS_M = 6371008.8
+# Edge of the smallest cubes: about as far as neighbouring stations of a city are apart.
+FIRST_EDGE_M = 1000.0
+AXES = ("_x", "_y", "_z")
 
 
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -29,30 +32,12 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def _cells(lat: Column, lon: Column, size: float) -> tuple[Column, Column]:
-    return F.floor(lat / F.lit(size)), F.floor(lon / F.lit(size))
+def _on_sphere(points: DataFrame) -> DataFrame:
+    lat, lon = F.radians("lat"), F.radians("lon")
+    return points.withColumns({"_x": F.cos(lat) * F.cos(lon), "_y": F.cos(lat) * F.sin(lon), "_z": F.sin(lat)})
 
 
-def _starting_cell(targets: DataFrame, k: int, floor_deg: float) -> float:
-    """A first cell size at which a 3x3 block holds about ``k`` targets on average (one small aggregate)."""
-    st = targets.agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.max("lat") - F.min("lat")).alias("dlat"),
-        (F.max("lon") - F.min("lon")).alias("dlon"),
-    ).first()
-    if not st or not st["n"]:
-        return floor_deg
-    area = max((st["dlat"] or 0.0) * (st["dlon"] or 0.0), 1e-12)
-    return min(360.0, max(floor_deg, math.sqrt(4 * area * (k + 1) / st["n"])))
-
-
-def nearest(
-    sources: DataFrame,
-    targets: DataFrame,
-    k: int,
-    base_cell_deg: float = 0.01,
-    exclude_same_id: bool = True,
-) -> DataFrame:
+def nearest(sources: DataFrame, targets: DataFrame, k: int, first_edge_m: float = FIRST_EDGE_M, exclude_same_id: bool = True) -> DataFrame:
     """The ``k`` nearest targets of every source, ranked by distance then target id.
 
     ``sources`` and ``targets`` have ``id``, ``lat`` and ``lon``; targets may
@@ -60,54 +45,37 @@ def nearest(
     ``neighbor_id``, ``distance_m`` and the extra target columns.
     """
     checkpoint_root(sources.sparkSession)
-    # Each round reads both inputs again; materialize them once.
-    targets = targets.checkpoint(eager=True)
-    sources = sources.select("id", "lat", "lon").checkpoint(eager=True)
     extra = [c for c in targets.columns if c not in ("id", "lat", "lon")]
-    pending = sources
+    # Every size of cubes reads both inputs again; they are computed once.
+    targets = _on_sphere(targets).checkpoint()
+    pending = _on_sphere(sources.select("id", "lat", "lon")).checkpoint()
+    around = F.array(*[F.lit(step) for step in (-1, 0, 1)])
+    edge = first_edge_m / EARTH_RADIUS_M
     results = []
-    size = _starting_cell(targets, k, base_cell_deg)
-    offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
-    while True:
-        coarsest = size >= 360.0
-        s_lat, s_lon = _cells(F.col("lat"), F.col("lon"), size)
-        probes = pending.select("id", "lat", "lon", F.explode(offsets).alias("_o")).select(
-            F.col("id").alias("src"), F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"),
-            (s_lat + F.col("_o.a")).alias("cy"), (s_lon + F.col("_o.b")).alias("cx"),
-        )
-        if coarsest:
-            probes = probes.withColumn("cx", F.lit(0)).withColumn("cy", F.lit(0)).dropDuplicates(["src"])
-            t_cells = targets.withColumn("cy", F.lit(0)).withColumn("cx", F.lit(0))
-        else:
-            t_lat, t_lon = _cells(F.col("lat"), F.col("lon"), size)
-            t_cells = targets.withColumn("cy", t_lat).withColumn("cx", t_lon)
-        pairs = probes.join(t_cells, ["cy", "cx"])
+    while not pending.isEmpty():
+        last = edge >= 2
+        cubes = [F.floor(F.col(axis) / edge) for axis in AXES]
+        probes = pending.select(F.col("id").alias("src"), F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"), *[c.alias(f"c{i}") for i, c in enumerate(cubes)])
+        for i in range(3):
+            probes = probes.withColumn("_step", F.explode(around)).withColumn(f"c{i}", F.col(f"c{i}") + F.col("_step")).drop("_step")
+        placed = targets.select("id", "lat", "lon", *extra, *[c.alias(f"c{i}") for i, c in enumerate(cubes)])
+        pairs = probes.join(placed, ["c0", "c1", "c2"])
         if exclude_same_id:
             pairs = pairs.filter(F.col("src") != F.col("id"))
-        pairs = pairs.select(
-            "src", F.col("id").alias("neighbor_id"), *extra,
-            haversine_m(F.col("s_lat"), F.col("s_lon"), F.col("lat"), F.col("lon")).alias("distance_m"),
-            F.col("s_lat"),
-        )
-        # Radius the 3x3 block is guaranteed to cover around the source.
-        band = F.least(F.lit(89.999), F.abs(F.col("s_lat")) + F.lit(2 * size))
-        guaranteed = F.lit(EARTH_RADIUS_M * math.radians(size)) * F.cos(F.radians(band))
-        w = Window.partitionBy("src").orderBy("distance_m", "neighbor_id")
-        ranked = pairs.withColumn("_guard", guaranteed).withColumn("rank", F.row_number().over(w))
-        topk = ranked.filter(F.col("rank") <= k)
-        if coarsest:
-            results.append(topk)
-            break
-        settled_ids = topk.groupBy("src").agg(
-            F.count(F.lit(1)).alias("_n"), F.max("distance_m").alias("_far"), F.first("_guard").alias("_g")
-        ).filter((F.col("_n") >= k) & (F.col("_far") <= F.col("_g"))).select("src")
-        settled_ids = settled_ids.checkpoint(eager=True)
-        results.append(topk.join(settled_ids, "src", "left_semi"))
-        pending = pending.join(settled_ids.withColumnRenamed("src", "id"), "id", "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
+        distance = haversine_m(F.col("s_lat"), F.col("s_lon"), F.col("lat"), F.col("lon"))
+        pairs = pairs.select("src", F.col("id").alias("neighbor_id"), *extra, distance.alias("distance_m"))
+        ranked = pairs.withColumn("rank", F.row_number().over(Window.partitionBy("src").orderBy("distance_m", "neighbor_id")))
+        # An arc is longer than its chord, so arcs up to the edge stay within the surrounding cubes.
+        near = ranked.filter((F.col("rank") <= k) & (F.lit(last) | (F.col("distance_m") <= edge * EARTH_RADIUS_M))).checkpoint()
+        if last:
+            results.append(near)
             break
-        size *= 2
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.select(F.col("src").alias("id"), F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance_m", *extra)
+        settled = near.filter(F.col("rank") == k).select("src")
+        results.append(near.join(settled, "src", "left_semi"))
+        pending = pending.join(settled, pending.id == settled.src, "left_anti").checkpoint()
+        edge *= 2
+    columns = [F.col("src").alias("id"), F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance_m", *extra]
+    if not results:
+        empty = targets.limit(0).select(F.col("id").alias("src"), F.lit(0).alias("rank"), F.col("id").alias("neighbor_id"), F.lit(0.0).alias("distance_m"), *extra)
+        return empty.select(columns)
+    return reduce(DataFrame.unionByName, results).select(columns)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dockpulse.functions.timecols import minute_start, second_start, seconds_between
 from dockpulse.operators import sequential as seq
 from dockpulse.operators.messages import COUNT_FIELDS
+from dockpulse.session import checkpoint_root
 
 def total_count() -> Column:
     """Bikes and docks of a reading added up: available and disabled bikes plus available and disabled docks."""
@@ -197,84 +198,71 @@ def _latest_per_second(readings: DataFrame, fields: list[str]) -> DataFrame:
 def station_second_grid_fill(readings: DataFrame) -> DataFrame:
     """Each station's readings resampled onto whole seconds, carrying the last reading forward.
 
-    Readings are first reduced to one per station and second, so the per-station
-    work is bounded by the number of seconds in the station's span.
+    Readings are first reduced to one per station and second; each then covers the
+    seconds up to the station's next one.
     """
-    per_sec = _latest_per_second(readings, ["available_bikes", "available_docks"])
-    bounds = per_sec.groupBy("station_id").agg(F.min("second_start").alias("_a"), F.max("second_start").alias("_z"))
-    grid = bounds.select("station_id", F.explode(F.sequence("_a", "_z", F.expr("INTERVAL 1 SECOND"))).alias("second_start"))
-    joined = grid.join(per_sec, ["station_id", "second_start"], "left")
-    w = Window.partitionBy("station_id").orderBy("second_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = joined.select(
-        "station_id",
-        "second_start",
-        F.last(
-            F.when(F.col("message_id").isNotNull(), F.struct("available_bikes", "available_docks", "message_id")), ignorenulls=True
-        ).over(w).alias("_f"),
-        F.col("message_id").isNotNull().alias("_has"),
+    per_sec = _latest_per_second(readings, ["available_bikes", "available_docks"]).withColumnRenamed("second_start", "_from")
+    following = seq.with_neighbor(
+        per_sec, ["_from"], order=("_from",), direction="next", prefix="next", time_col="_from", slice_seconds=3600
     )
+    until = F.coalesce(F.col("next_from") - F.expr("INTERVAL 1 SECOND"), F.col("_from"))
+    filled = seq.each_second(following.withColumn("_until", until), "_from", "_until", "second_start")
     return filled.select(
-        "station_id",
-        "second_start",
-        F.col("_f.available_bikes").alias("available_bikes"),
-        F.col("_f.available_docks").alias("available_docks"),
-        F.col("_f.message_id").alias("source_message_id"),
+        "station_id", "second_start", "available_bikes", "available_docks", F.col("message_id").alias("source_message_id")
     )
 
 
-def _network_totals(readings: DataFrame, measures: dict[str, Column]) -> DataFrame:
-    """Per second, sums over stations of ``measures`` taken at each station's latest reading so far.
+def _network_changes(readings: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    """Per second from the first reading to the last, how the network's totals change.
 
-    Each station contributes the change of its measures at the seconds where
-    it reports; totals are running sums of those changes over seconds, so the
-    work per second is one row, not one per station.
+    ``new_stations`` counts stations that report for the first time.  For each
+    measure, ``<name>_change`` is the change of its total over all stations and
+    ``<name>_moved`` that over stations which had reported before.
     """
     names = list(measures)
-    r = readings.select("station_id", "publish_time", "message_id", *[m.alias(n) for n, m in measures.items()])
-    per_sec = _latest_per_second(r, names)
+    r = readings.select("station_id", "publish_time", "message_id", *[m.cast("bigint").alias(n) for n, m in measures.items()])
     nb = seq.with_neighbor(
-        per_sec.withColumnRenamed("second_start", "publish_time"),
-        names,
-        order=("publish_time",),
-        time_col="publish_time",
-        slice_seconds=60,
-    )
-    deltas = nb.groupBy(F.col("publish_time").alias("second_start")).agg(
-        F.sum(F.when(~F.col("prev_exists"), 1).otherwise(0)).alias("_dn"),
-        *[F.sum(F.col(n) - F.coalesce(f"prev_{n}", F.lit(0))).alias(f"_d_{n}") for n in names],
-    )
-    bounds = deltas.agg(F.min("second_start").alias("_a"), F.max("second_start").alias("_z"))
-    grid = bounds.select(F.explode(F.sequence("_a", "_z", F.expr("INTERVAL 1 SECOND"))).alias("second_start"))
-    joined = grid.join(deltas, "second_start", "left")
-    w = Window.orderBy("second_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return joined.select(
-        "second_start",
-        F.sum(F.coalesce("_dn", F.lit(0))).over(w).cast("bigint").alias("stations_reporting"),
-        *[F.sum(F.coalesce(f"_d_{n}", F.lit(0))).over(w).cast("bigint").alias(n) for n in names],
+        _latest_per_second(r, names), names, order=("second_start",), time_col="second_start", slice_seconds=60
     )
+    moved = lambda n: F.sum(F.when(F.col("prev_exists"), F.col(n) - F.col(f"prev_{n}")).otherwise(0))
+    checkpoint_root(readings.sparkSession)
+    changes = nb.groupBy("second_start").agg(
+        F.count(F.when(~F.col("prev_exists"), 1)).alias("new_stations"),
+        *[F.sum(F.col(n) - F.coalesce(f"prev_{n}", F.lit(0))).alias(f"{n}_change") for n in names],
+        *[moved(n).alias(f"{n}_moved") for n in names],
+    ).checkpoint()
+    bounds = changes.agg(F.min("second_start").alias("_a"), F.max("second_start").alias("_z")).filter(F.col("_a").isNotNull())
+    grid = seq.each_second(bounds, "_a", "_z", "second_start").select("second_start")
+    return grid.join(changes, "second_start", "left").fillna(0)
 
 
 def network_availability_per_second(readings: DataFrame) -> DataFrame:
     """Network totals per second: bikes and docks available, each station at its latest reading so far."""
-    return _network_totals(
-        readings, {"total_available_bikes": F.col("available_bikes"), "total_available_docks": F.col("available_docks")}
-    )
+    totals = {"total_available_bikes": F.col("available_bikes"), "total_available_docks": F.col("available_docks")}
+    changes = _network_changes(readings, totals)
+    sums = {"stations_reporting": F.col("new_stations"), **{n: F.col(f"{n}_change") for n in totals}}
+    return seq.running_over_time(changes, sums, "sum", "second_start").select("second_start", *sums)
 
 
-def bikes_in_use_estimate(readings: DataFrame) -> DataFrame:
-    """Bikes out riding at each second: the fleet seen docked so far minus the bikes docked now.
+def bikes_in_use_estimate(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Bikes out riding at each second, from what stations report as docked.
 
-    Docked bikes are available plus disabled bikes over every station at its
-    latest reading; the fleet estimate is the largest docked total seen up to
-    that second, so each estimate uses only data available at that moment.
+    A bike leaves or enters use when the docked bikes of a station that has reported
+    before fall or rise; stations that start to report change nothing.  The fewest
+    bikes in use so far count as none, so each estimate uses only data available at
+    that moment.  ``stations`` gives the listed ``capacity``: a station reports no more
+    docked bikes than that, and a reading that accounts for none of its docks and
+    bikes is an outage and is passed over.
     """
-    docked = _network_totals(
-        readings, {"docked_bikes": F.col("available_bikes").cast("bigint") + F.col("disabled_bikes").cast("bigint")}
+    listed = stations.select(F.col("station_id").cast("string").alias("station_id"), "capacity")
+    known = readings.join(listed, "station_id", "left").filter((total_count() != 0) | (F.col("capacity") == 0))
+    docked = F.least(F.col("available_bikes") + F.col("disabled_bikes"), F.when(F.col("capacity") > 0, F.col("capacity")))
+    changes = _network_changes(known, {"docked_bikes": docked})
+    sums = {"stations_reporting": F.col("new_stations"), "docked_bikes": F.col("docked_bikes_change"), "_left": -F.col("docked_bikes_moved")}
+    totals = seq.running_over_time(changes, sums, "sum", "second_start").select("second_start", *sums)
+    fewest = seq.running_over_time(totals, {"_fewest": F.col("_left")}, "min", "second_start")
+    in_use = F.col("_left") - F.least("_fewest", F.lit(0))
+    return fewest.select(
+        "second_start", "stations_reporting", "docked_bikes",
+        (F.col("docked_bikes") + in_use).alias("fleet_estimate"), in_use.alias("bikes_in_use"),
     )
-    w = Window.orderBy("second_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return docked.select(
-        "second_start",
-        "stations_reporting",
-        "docked_bikes",
-        F.max("docked_bikes").over(w).alias("fleet_estimate"),
-    ).withColumn("bikes_in_use", F.col("fleet_estimate") - F.col("docked_bikes"))

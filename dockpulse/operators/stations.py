@@ -55,12 +55,25 @@ def listings(docs: DataFrame) -> DataFrame:
     return per_doc.select("station_id", "snapshot_id", "fetched_at", *[F.col(f"_b.{a}").alias(a) for a in ATTRIBUTES])
 
 
+def merge_sightings(rows: DataFrame) -> DataFrame:
+    """One row per station: attributes of its latest listing, with that document's id, and its first and last sighting.
+
+    ``rows`` are listings or rows merged earlier, whose attributes date from
+    ``last_seen``; merging in any order gives the same result.
+    """
+    latest = F.max(F.struct("last_seen", "snapshot_id", *ATTRIBUTES)).alias("_b")
+    out = rows.groupBy("station_id").agg(latest, F.min("first_seen").alias("first_seen"))
+    return out.select("station_id", *[F.col(f"_b.{a}").alias(a) for a in ATTRIBUTES], "first_seen", "_b.last_seen", "_b.snapshot_id")
+
+
+def sightings(docs: DataFrame) -> DataFrame:
+    """Listings of all stations merged into one row per station."""
+    return merge_sightings(listings(docs).withColumns({"first_seen": F.col("fetched_at"), "last_seen": F.col("fetched_at")}))
+
+
 def load_station_dimension(docs: DataFrame) -> DataFrame:
     """Current attributes of every listed station, from its latest listing, with first and last sighting."""
-    lst = listings(docs)
-    latest = F.max(F.struct("fetched_at", "snapshot_id", *ATTRIBUTES)).alias("_b")
-    out = lst.groupBy("station_id").agg(latest, F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
-    return out.select("station_id", *[F.col(f"_b.{a}").alias(a) for a in ATTRIBUTES], "first_seen", "last_seen")
+    return sightings(docs).drop("snapshot_id")
 
 
 def versions_from_listings(lst: DataFrame) -> DataFrame:

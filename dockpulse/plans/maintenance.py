@@ -9,7 +9,7 @@ from dockpulse.operators import messages as msg
 from dockpulse.operators import snapshots as snap
 from dockpulse.operators import station_stats as ss
 from dockpulse.operators import stations as st
-from dockpulse.plans.readings import valid_readings
+from dockpulse.session import checkpoint_root
 from dockpulse.sinks import tables as kt
 from dockpulse.sources import tables
 
@@ -17,21 +17,16 @@ from dockpulse.sources import tables
 def station_dimension_job(spark: SparkSession, folder: str, table_path: str, rejects_path: str) -> DataFrame:
     """Upsert the current station dimension; unusable documents go to the quarantine with their reason.
 
-    A station keeps its latest listing; first and last sighting widen across
-    runs; stations missing from later documents stay.
+    A station keeps its latest listing, also when an older document arrives later;
+    first and last sighting widen across runs; stations missing from later documents
+    stay.  The table keeps the id of the document that each row's attributes come from.
     """
     docs = tables.info_snapshots(spark, folder)
     kt.write_quarantine(st.rejected_info_documents(docs).select("snapshot_id", "fetched_at", "http_status", "reason"), rejects_path)
-    new = st.load_station_dimension(docs)
+    rows = st.sightings(docs)
     current = kt.read_if_exists(spark, table_path)
-    if current is not None:
-        seen = current.select("station_id", F.col("first_seen").alias("_f"), F.col("last_seen").alias("_l"))
-        new = new.join(seen, "station_id", "left").select(
-            *[c for c in new.columns if c not in ("first_seen", "last_seen")],
-            F.least("first_seen", "_f").alias("first_seen"),
-            F.greatest("last_seen", "_l").alias("last_seen"),
-        )
-    return kt.upsert_latest(spark, new, table_path, "station_id", [F.col("last_seen")])
+    kt.replace_table(spark, rows if current is None else st.merge_sightings(current.unionByName(rows)), table_path)
+    return spark.read.parquet(table_path).drop("snapshot_id")
 
 
 def station_history_job(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
@@ -51,10 +46,29 @@ def station_history_job(spark: SparkSession, folder: str, table_path: str) -> Da
     return spark.read.parquet(table_path)
 
 
-def current_status_job(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
-    """Upsert each station's most recent valid reading; an older reading never replaces a newer one."""
-    status = ss.current_station_status(valid_readings(spark, folder))
-    return kt.upsert_latest(spark, status, table_path, "station_id", [F.col("publish_time"), F.col("message_id")])
+def current_status_job(spark: SparkSession, folder: str, table_path: str, seen_path: str) -> DataFrame:
+    """Upsert each station's most recent valid reading; an older reading never replaces a newer one.
+
+    ``seen_path`` holds the id and station of every message that earlier runs have
+    read (no station: rejected), so a message counts once however often it arrives.
+    It is written last: a run that stops before that is simply repeated.
+    """
+    new = msg.decode_messages(tables.station_messages(spark, folder))
+    seen = kt.read_if_exists(spark, seen_path)
+    if seen is not None:
+        new = new.join(seen.select("message_id"), "message_id", "left_anti")
+    checkpoint_root(spark)
+    new = new.checkpoint()
+    valid = F.col("reject_reason").isNull()
+    read = new.select("message_id", F.when(valid, F.col("station_id")).alias("station_id"))
+    counts = (read if seen is None else seen.unionByName(read)).filter(F.col("station_id").isNotNull()).groupBy("station_id").count()
+    status = ss.current_station_status(new.filter(valid))
+    current = kt.read_if_exists(spark, table_path)
+    latest = kt.latest_rows(status if current is None else current.unionByName(status), "station_id", ["publish_time", "message_id"])
+    columns = latest.columns
+    kt.replace_table(spark, latest.drop("message_count").join(counts.withColumnRenamed("count", "message_count"), "station_id").select(columns), table_path)
+    read.write.mode("append").parquet(seen_path)
+    return spark.read.parquet(table_path)
 
 
 def deduplicated_log_job(spark: SparkSession, folder: str, log_path: str) -> DataFrame:

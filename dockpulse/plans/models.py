@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.operators import clusters, forecast
 from dockpulse.operators import station_stats as ss
+from dockpulse.operators import stations as st
 from dockpulse.plans.readings import shared_readings, valid_readings
 from dockpulse.session import new_run_dir
+from dockpulse.sources import tables
 
 UTC = dt.timezone.utc
 PROFILE_START = dt.datetime(2026, 6, 1, 7, 30, tzinfo=UTC)
@@ -33,4 +35,4 @@ def empty_station_risk_model(spark: SparkSession, folder: str, model_path: str |
 
 
 def bikes_in_use_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    return ss.bikes_in_use_estimate(shared_readings(spark, folder))
+    return ss.bikes_in_use_estimate(shared_readings(spark, folder), st.load_station_dimension(tables.info_snapshots(spark, folder)))

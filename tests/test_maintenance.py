@@ -21,8 +21,8 @@ def test_reruns_leave_tables_unchanged(spark, small_dir, tmp_path):
     assert diff(h1, reports.station_dimension_history(spark, small_dir).toPandas()) == []
 
     cur = str(tmp_path / "current")
-    c1 = maintenance.current_status_job(spark, small_dir, cur).toPandas()
-    c2 = maintenance.current_status_job(spark, small_dir, cur).toPandas()
+    c1 = maintenance.current_status_job(spark, small_dir, cur, cur + "-seen").toPandas()
+    c2 = maintenance.current_status_job(spark, small_dir, cur, cur + "-seen").toPandas()
     assert diff(c2, c1) == []
 
     log = str(tmp_path / "log")
@@ -39,3 +39,21 @@ def test_rejects_are_set_aside_once(spark, small_dir, tmp_path):
     assert spark.read.parquet(messages).count() == readings.reject_invalid_messages(spark, small_dir).count()
     usable = reports.snapshot_validation(spark, small_dir).filter("not usable").count()
     assert spark.read.parquet(documents).count() == usable
+
+
+def test_runs_over_halves_equal_one_full_run(spark, small_dir, tmp_path):
+    """Also when the older half comes last."""
+    for name, time, job, full in (
+        ("station_messages", "landed_at", lambda folder, table: maintenance.current_status_job(spark, folder, table, table + "-seen"), reports.current_station_status),
+        ("info_snapshots", "fetched_at", lambda folder, table: maintenance.station_dimension_job(spark, folder, table, table + "-rejects"), reports.load_station_dimension),
+    ):
+        rows = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        middle = rows.selectExpr(f"timestamp_micros(cast(percentile(unix_micros({time}), 0.5) as bigint))").first()[0]
+        halves = [str(tmp_path / f"{name}-{half}") for half in ("old", "new")]
+        for half, part in zip(halves, (rows[time] <= middle, rows[time] > middle)):
+            rows.filter(part).write.parquet(f"{half}/{name}.parquet")
+        for order in (halves, halves[::-1]):
+            table = str(tmp_path / f"{name}-table-{order is halves}")
+            for half in order:
+                merged = job(half, table)
+            assert diff(merged.toPandas(), full(spark, small_dir).toPandas()) == []
