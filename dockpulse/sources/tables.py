@@ -11,6 +11,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """The table's path as a stream source takes it: a pattern, since a plain path has to be a folder."""
+    return table_path(folder, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one landed table.  Known tables are read with their declared schema."""
     reader = spark.read

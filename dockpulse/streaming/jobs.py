@@ -107,6 +107,7 @@ def station_window_averages_job(
     quarantine_path: str | None = None,
     delay: str = WATERMARK_DELAY,
     end_marker_station: str | None = None,
+    end_marker_path: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> list[dict]:
     """Run the averaging job over everything landed in ``source``; return per-batch progress.
@@ -115,7 +116,8 @@ def station_window_averages_job(
     emitted window is appended once to the table (keyed by query and batch, so a
     replay replaces its batch) and written to its own text file.  Rows of
     ``end_marker_station`` (a control message that closes all windows at
-    shutdown) are dropped before the sinks.
+    shutdown) are dropped before the sinks; ``end_marker_path`` may hold that
+    message apart from the log.
     """
     stream = read_message_stream(spark, source, max_files_per_trigger)
     if quarantine_path:
@@ -125,6 +127,8 @@ def station_window_averages_job(
             "message_id", "publish_time", "landed_at", msg.reason_text("reject_code").alias("reject_reason")
         )
         run_to_completion(rejects.writeStream.format("parquet").option("path", quarantine_path), checkpoint + "/quarantine")
+    if end_marker_path:
+        stream = stream.union(read_message_stream(spark, end_marker_path))
     results = window_average_stream(stream, delay)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -1,39 +1,32 @@
-"""Which readings arrived too late for windows the watermark had already closed.
-
-The stream arrives in micro-batches; the watermark in force for a batch is
-the greatest publish time of valid messages in earlier batches minus the
-delay.  A reading is late for each of its windows that ends at or before
-that watermark: the window aggregation drops it there (Spark counts it in
-``numRowsDroppedByWatermark``) while it still counts in its open windows.
-"""
+"""Which readings arrived too late for windows that the watermark had already closed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from dockpulse.functions.timecols import second_start
+from dockpulse.operators.sequential import running_over_time
 from dockpulse.operators.windows import WINDOW_LENGTH, WINDOW_SLIDE
 
-
-def watermarks_by_batch(valid: DataFrame, batch_col: str = "arrival_batch", delay_seconds: int = 5) -> DataFrame:
-    """The watermark in force for each arrival batch (NULL before any valid message)."""
-    per_batch = valid.groupBy(batch_col).agg(F.max("publish_time").alias("_max"))
-    earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.max("_max").over(earlier)
-    return per_batch.select(batch_col, F.timestamp_micros(F.unix_micros(seen) - F.lit(delay_seconds * 1_000_000)).alias("watermark"))
+METRIC = "late_readings"
 
 
-def late_window_pairs(valid: DataFrame, batch_col: str = "arrival_batch", delay_seconds: int = 5) -> DataFrame:
-    """One row per valid message and window that was already closed when the message arrived.
+def late_window_pairs(valid: DataFrame, delay_seconds: int = 5, metric: str | Observation = METRIC) -> DataFrame:
+    """One row per valid message and window that was already closed when the message landed.
 
-    ``valid`` has ``message_id``, ``station_id``, ``publish_time``, ``landed_at``
-    and the arrival batch; a message id counts at its first arrival.
+    The watermark follows the greatest publish time that landed in earlier seconds,
+    minus the delay; a window is closed once it ends at or before that.  The message
+    still counts in its later windows.  ``valid`` has each message once, with
+    ``message_id``, ``station_id``, ``publish_time`` and ``landed_at``.  The number of
+    rows is reported as ``windows_missed`` of the observed metric ``metric``.
     """
-    first = valid.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("message_id").orderBy(batch_col, "landed_at"))
-    ).filter(F.col("_r") == 1).drop("_r")
-    marks = watermarks_by_batch(first, batch_col, delay_seconds)
-    j = first.join(marks, batch_col).withColumn("window", F.window("publish_time", WINDOW_LENGTH, WINDOW_SLIDE))
-    return j.filter(F.col("window.end") <= F.col("watermark")).select(
-        "message_id", "station_id", F.col("window.start").alias("window_start")
-    )
+    landed = valid.withColumn("_landed", second_start("landed_at"))
+    greatest = landed.groupBy("_landed").agg(F.max("publish_time").alias("_greatest"))
+    marks = running_over_time(greatest, {"_seen": F.col("_greatest")}, "max", "_landed", earlier_only=True)
+    watermark = F.timestamp_micros(F.unix_micros("_seen") - F.lit(delay_seconds * 1_000_000))
+    # Only messages published before the watermark can miss a window.
+    behind = landed.join(marks.select("_landed", watermark.alias("_watermark")), "_landed").filter(F.col("publish_time") < F.col("_watermark"))
+    late = behind.withColumn("window", F.window("publish_time", WINDOW_LENGTH, WINDOW_SLIDE)).filter(F.col("window.end") <= F.col("_watermark"))
+    pairs = late.select("message_id", "station_id", F.col("window.start").alias("window_start"))
+    return pairs.observe(metric, F.count(F.lit(1)).alias("windows_missed"))

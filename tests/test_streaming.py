@@ -10,7 +10,7 @@ import os
 import pandas as pd
 
 from dockpulse.sinks import writers
-from dockpulse.streaming import jobs
+from dockpulse.streaming import jobs, lateness
 
 T0 = dt.datetime(2020, 3, 5, 18, 0, 0, tzinfo=dt.timezone.utc)
 _ids = iter(range(1, 10_000))
@@ -93,3 +93,33 @@ def test_ingest_publishes_each_document_once(spark, tmp_path):
     ingest_job(spark, src, log, rej, ckpt)
     assert spark.read.parquet(log).count() == 4
     assert [r.reason for r in spark.read.parquet(rej).collect()] == ["http_status"]
+
+
+def test_late_readings_are_found_and_counted(spark):
+    from pyspark.sql import Observation
+
+    at = lambda s: T0 + dt.timedelta(seconds=s)
+    # Made-up messages (id, published, landed); the third misses windows that ended by second 15.
+    rows = [(1, at(0), at(1)), (2, at(20), at(21)), (3, at(12.5), at(22)), (4, at(30), at(22)), (5, at(19), at(4000))]
+    valid = spark.createDataFrame([(i, "A", p, land) for i, p, land in rows], "message_id long, station_id string, publish_time timestamp, landed_at timestamp")
+    metric = Observation("late")
+    got = sorted((r.message_id, (r.window_start - T0.replace(tzinfo=None)).total_seconds()) for r in lateness.late_window_pairs(valid, metric=metric).collect())
+    assert got == [(3, 8), (3, 9), (3, 10), (5, 15), (5, 16), (5, 17), (5, 18), (5, 19)]
+    assert metric.get == {"windows_missed": 8}
+
+
+def test_bikes_in_use_ignores_new_stations_and_outages(spark):
+    from dockpulse.operators.station_stats import bikes_in_use_estimate
+
+    # Made-up readings: (station, second, bikes, docks); B starts late, A reports an outage at second 4.
+    rows = [("1", 0, 10, 5), ("1", 2, 7, 8), ("2", 3, 20, 0), ("1", 4, 0, 0), ("2", 3601, 21, 0), ("1", 3602, 8, 7)]
+    readings = spark.createDataFrame(
+        [(n, s, T0 + dt.timedelta(seconds=t), b, 0, d, 0) for n, (s, t, b, d) in enumerate(rows)],
+        "message_id long, station_id string, publish_time timestamp, available_bikes int, disabled_bikes int, available_docks int, disabled_docks int",
+    )
+    stations = spark.createDataFrame([(1, 15), (2, 20)], "station_id long, capacity long")
+    out = bikes_in_use_estimate(readings, stations).orderBy("second_start").collect()
+    assert len(out) == 3603
+    assert [(out[i].stations_reporting, out[i].docked_bikes, out[i].bikes_in_use) for i in (0, 1, 2, 4, 3601, 3602)] == [
+        (1, 10, 0), (1, 10, 0), (1, 7, 3), (2, 27, 3), (2, 27, 3), (2, 28, 2)
+    ]
