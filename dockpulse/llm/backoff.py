@@ -3,8 +3,8 @@
 Every word is scored by how often it follows the word before it in the whole
 corpus; a pair seen nowhere else falls back to the word's own frequency, times
 ``BACKOFF``.  The scored occurrence itself is left out of all counts.  Pairs are
-handled in slices by hash, one after another, so only one slice is in shuffle
-files at a time; the slices' sums add up to the documents' scores.
+handled in slices by hash, one after another, and a slice's shuffle files go when
+it is done; the slices' sums add up to the documents' scores.
 """
 
 from __future__ import annotations
@@ -14,17 +14,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.llm.common import table, written
+from dockpulse.llm.common import shuffles_released, table, written
 
 BACKOFF = 0.4
+# Stands for the missing word before the first one.
+START = 0
 SLICES = 4
 
 
 def word_pairs(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Rows ``(doc_id, a, b)``: hashes of every word ``b`` and the one before it (null for the first)."""
+    """Rows ``(doc_id, a, b)``: hashes of every word ``b`` and the one before it (``START`` for the first)."""
     words = F.filter(F.split(F.lower(F.coalesce(text_column, F.lit(""))), r"\s+"), lambda w: w != "")
     hashes = F.transform(words, lambda w: F.xxhash64(w))
-    before = lambda h: F.concat(F.array(F.lit(None).cast("long")), h)
+    before = lambda h: F.concat(F.array(F.lit(START).cast("long")), h)
     pairs = F.flatten(F.transform(F.array(hashes), lambda h: F.filter(F.arrays_zip(before(h).alias("a"), h.alias("b")), lambda p: p["b"].isNotNull())))
     return docs.select(F.col(id_column).alias("doc_id"), F.inline(pairs).alias("a", "b"))
 
@@ -36,18 +38,19 @@ def backoff_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str
     as one document; documents without an id are scored together.
     """
     pairs = word_pairs(docs, id_column, text_column)
-    words = written(pairs.groupBy(F.col("b").alias("word")).agg(F.count("*").alias("n")), "words")
-    total = words.agg(F.sum("n")).first()[0] or 0
-    sums = []
-    for part in range(SLICES):
-        own = pairs.withColumn("pair", F.xxhash64("a", "b")).filter(F.pmod("pair", F.lit(SLICES)) == part)
-        counted = own.join(own.groupBy("pair").agg((F.count("*") - 1).alias("others")), "pair")
-        known = F.col("a").isNotNull() & (F.col("others") > 0)
-        # A known pair is divided by its first word's count, another falls back to its second word's.
-        keyed = counted.select("doc_id", F.when(known, F.col("a")).otherwise(F.col("b")).alias("word"), F.when(known, F.col("others")).alias("others"))
-        score = F.when(F.col("others").isNotNull(), F.col("others") / F.greatest(F.col("n") - 1, F.lit(1)))
-        score = F.coalesce(score, BACKOFF * F.greatest(F.col("n") - 1, F.lit(0.5)) / max(total, 1))
-        sums.append(written(keyed.join(words, "word").groupBy("doc_id").agg(F.sum(F.log(score)).alias("log"), F.count("*").alias("n")), "scores"))
+    spark, sums = docs.sparkSession, []
+    with shuffles_released(spark):
+        words = written(pairs.groupBy(F.col("b").alias("word")).agg(F.count("*").alias("n")), "words")
+        total = words.agg(F.sum("n")).first()[0] or 0
+        for part in range(SLICES):
+            own = pairs.filter(F.pmod(F.xxhash64("a", "b"), F.lit(SLICES)) == part)
+            counted = own.join(own.groupBy("a", "b").agg((F.count("*") - 1).alias("others")), ["a", "b"])
+            known = (F.col("a") != START) & (F.col("others") > 0)
+            # A known pair is divided by its first word's count, another falls back to its second word's.
+            keyed = counted.select("doc_id", F.when(known, F.col("a")).otherwise(F.col("b")).alias("word"), F.when(known, F.col("others")).alias("others"))
+            score = F.when(F.col("others").isNotNull(), F.col("others") / F.greatest(F.col("n") - 1, F.lit(1)))
+            score = F.coalesce(score, BACKOFF * F.greatest(F.col("n") - 1, F.lit(0.5)) / max(total, 1))
+            sums.append(written(keyed.join(words, "word").groupBy("doc_id").agg(F.sum(F.log(score)).alias("log"), F.count("*").alias("n")), "scores"))
     scored = reduce(DataFrame.union, sums).groupBy("doc_id").agg(F.sum("log").alias("log"), F.sum("n").alias("n"))
     ids = docs.select(F.col(id_column).alias("doc_id")).distinct()
     joined = ids.join(scored, ids.doc_id.eqNullSafe(scored.doc_id), "left")
