@@ -1,11 +1,13 @@
 """Find documents that hold passages of a benchmark, also when slightly edited.
 
-Benchmark texts are cut into passages of about ``PASSAGE_CHARS`` characters.  A
-passage may differ from a document by one edit for every ``CHARS_PER_EDIT`` of its
-characters.  By the pigeonhole principle, a passage cut into one piece more than
-its edits has at least one piece that occurs unchanged; an Aho-Corasick automaton
-finds every such piece in one pass over a document, and Myers' bit-parallel edit
-distance checks the text around it.
+Benchmark texts are cut into passages of about ``PASSAGE_CHARS`` characters, once end
+to end and once overlapping, a new one every ``PASSAGE_STEP`` characters.  So a quote
+of ``PASSAGE_CHARS + PASSAGE_STEP`` characters holds a whole passage wherever it
+starts.  A passage may differ from a document by one edit for every
+``CHARS_PER_EDIT`` of its characters.  By the pigeonhole principle, a passage cut into
+one piece more than its edits has at least one piece that occurs unchanged; an
+Aho-Corasick automaton finds every such piece in one pass over a document, and Myers'
+bit-parallel edit distance checks the text around it.
 
 Case and white space never count as edits.  The benchmark is the query set: it is
 taken in blocks of bounded size, each searched in all documents.
@@ -27,8 +29,9 @@ from dockpulse.llm.common import table
 from dockpulse.session import ship_package
 
 PASSAGE_CHARS = 80
+PASSAGE_STEP = 40
 CHARS_PER_EDIT = 12
-BLOCK_CHARS = 4_000_000  # benchmark text searched for in one pass over the documents
+BLOCK_CHARS = 1_500_000  # benchmark text searched for in one pass over the documents
 
 
 def normalised(text: str | None) -> str:
@@ -52,12 +55,18 @@ class Passage:
             start = size * i // n
             yield start, self.text[start : size * (i + 1) // n]
 
-    def edits_in(self, window: str) -> int:
-        """Least edit distance between the passage and any part of ``window`` (Myers)."""
+    def edits_in(self, window: str, limit: int | None = None) -> int:
+        """Least edit distance between the passage and any part of ``window`` (Myers).
+
+        With a ``limit``, the search ends when the distance cannot fall to it any more;
+        the result is then some number above the limit.
+        """
         size = len(self.text)
         top, full, masks = 1 << (size - 1), (1 << size) - 1, self.masks
         plus, minus, distance = full, 0, size
         best = size
+        # The distance falls by one with each character at most.
+        reach = len(window) + (size if limit is None else limit)
         for c in window:
             equal = masks.get(c, 0)
             vertical = equal | minus
@@ -67,16 +76,22 @@ class Passage:
             up, down = (up << 1) & full, (down << 1) & full
             plus, minus = down | (full & ~(vertical | up)), up & vertical
             best = min(best, distance)
+            reach -= 1
+            if distance > reach:
+                break
         return best
 
 
 def passages(items: list[tuple]) -> list[Passage]:
-    """Every item cut into equal passages; items without text give none."""
+    """Every item cut into equal passages and into overlapping ones; items without text give none."""
     found = []
     for item, text in items:
         text = normalised(text)
-        n = max(1, len(text) // PASSAGE_CHARS)
-        found += [Passage(item, part) for i in range(n) if (part := text[len(text) * i // n : len(text) * (i + 1) // n])]
+        size = len(text)
+        n = max(1, size // PASSAGE_CHARS)
+        spans = {(size * i // n, size * (i + 1) // n) for i in range(n)}
+        spans |= {(start, start + PASSAGE_CHARS) for start in range(0, size - PASSAGE_CHARS + 1, PASSAGE_STEP)}
+        found += [Passage(item, text[start:end]) for start, end in sorted(spans) if end]
     return found
 
 
@@ -104,7 +119,7 @@ class Searcher:
                     continue
                 start = end + 1 - length - offset
                 window = text[max(0, start - passage.budget) : start + len(passage.text) + passage.budget]
-                distance = passage.edits_in(window)
+                distance = passage.edits_in(window, passage.budget)
                 if distance <= passage.budget:
                     found.add(passage)
                     count, fewest = edits.get(passage.item, (0, distance))

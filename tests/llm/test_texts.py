@@ -114,7 +114,11 @@ def test_passage_distance_matches_dynamic_programming():
     rng = random.Random(4)
     for _ in range(200):
         pattern, text = ("".join(rng.choice("abc") for _ in range(n)) for n in (rng.randint(1, 20), rng.randint(0, 30)))
-        assert decontaminate.Passage(0, pattern).edits_in(text) == edit_distance_inside(pattern, text)
+        passage, distance = decontaminate.Passage(0, pattern), edit_distance_inside(pattern, text)
+        assert passage.edits_in(text) == distance
+        for limit in range(len(pattern)):
+            found = passage.edits_in(text, limit)
+            assert found == distance if distance <= limit else found > limit
 
 
 def test_benchmark_passages_are_found(spark, odd):
@@ -127,6 +131,14 @@ def test_benchmark_passages_are_found(spark, odd):
     assert decontaminate.benchmark_matches(odd, benchmark.limit(0)).count() == 0
 
 
+def test_every_quote_longer_than_a_passage_and_a_step_is_found():
+    item = sentence(78, 40)
+    find = decontaminate.Searcher([(7, item)]).find
+    size = decontaminate.PASSAGE_CHARS + decontaminate.PASSAGE_STEP
+    for start in range(len(item) - size + 1):
+        assert 7 in find(f"before {item[start : start + size]} after"), start
+
+
 def test_license_names_and_notices(spark):
     texts = ["The MIT license, the mit\nLICENSE. license mit", "Released under an MIT license", "permission is granted free of charge to any person obtaining copy of this software and associated documentation files", None, "mit"]
     rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
