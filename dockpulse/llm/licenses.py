@@ -6,6 +6,8 @@ ordered by how often they occur in all documents.  A block that misses no more t
 the allowed words must hold one of the template's rarest words (its prefix), so only
 blocks around those are looked at; a block cut short by the end of the text must be
 long enough, and a block whose words left to see cannot reach the share is given up.
+A template that names its licence matches only blocks that name it as well, because
+notices of different licences often differ in nothing else.
 
 Names of licences are templates too; their words must all be there, in order.
 """
@@ -39,6 +41,13 @@ NOTICES = [
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license"),
 ]
 NOTICE_SHARE = 0.8
+# Words that tell a label's licence from others with like notices; one of them must be there.
+NAMING = {
+    "mit": ["mit"],
+    "apache": ["apache"],
+    "gpl": ["gnu", "gpl", "general public"],
+    "cc-by-nc": ["nc", "noncommercial", "non commercial"],
+}
 
 # ASCII letters in lower case, digits and all bytes of other characters make words; the rest parts them.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
@@ -48,6 +57,11 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(WORD_BYTES).split()
 
 
+def names_license(label: str, words: list[bytes]) -> bool:
+    text = b" %b " % b" ".join(words)
+    return any(b" %b " % name.encode() in text for name in NAMING.get(label, []))
+
+
 @dataclass
 class Template:
     label: str
@@ -61,6 +75,7 @@ class Template:
         rare_first = sorted(self.words, key=lambda w: (frequency.get(w, 0), w))
         self.prefix = set(rare_first[: len(self.words) - self.least + 1])
         self.counts = Counter(self.words)
+        self.naming = names_license(self.label, self.words)
 
     def overlap(self, block: list[bytes]) -> int:
         """Template words in the block, or 0 when they cannot reach the least number."""
@@ -82,7 +97,7 @@ class Template:
             for start in range(max(done, place - size + 1, 0), place + 1):
                 block = words[start : start + size]
                 found = self.overlap(block)
-                if found and (not self.ordered or block == self.words):
+                if found and (block == self.words if self.ordered else not self.naming or names_license(self.label, block)):
                     yield start, found / size
             done = place + 1
 

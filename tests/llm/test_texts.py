@@ -147,6 +147,25 @@ def test_license_names_and_notices(spark):
     assert [r.labels for r in rows] == ["mit", "mit", "mit", "", ""]
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Released under the Apache License", "apache"),
+    ("Licensed under the MIT License, version 2.0", "mit"),
+    ("Licensed under CC BY 4.0", ""),
+    ("Licensed under CC BY-SA 4.0", ""),
+    ("Licensed under a Creative Commons Attribution 4.0 International License", ""),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the Mozilla Public License", ""),
+    ("Released under the MIT", "mit"),
+    ("Licensed under CC BY-NC-SA 4.0", "cc-by-nc"),
+    ("Licensed under a Creative Commons Attribution-Non-Commercial 4.0 International License", "cc-by-nc"),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GPL", "gpl"),
+])
+def test_notices_need_the_name_of_their_license(text, labels):
+    prepared = licenses.templates()
+    for template in prepared:
+        template.prepare({})
+    assert licenses.Scanner(prepared)(text)[5] == labels
+
+
 def test_toxicity_on_held_out_labels(spark, mid_dir):
     scored = toxicity.document_toxicity(spark, mid_dir).join(spark.read.parquet(f"{mid_dir}/labels.parquet"), "doc_id").filter("held_out").toPandas()
     rank = scored.score.rank()
