@@ -31,6 +31,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keyed(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``df`` written with a number of its own for every row, and the name of that column.
+
+    It tells rows apart that repeat an id or have none.
+    """
+    key = f"row_{uuid.uuid4().hex}"
+    return written(df.withColumn(key, F.monotonically_increasing_id()), name), key
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Inside, Spark deletes the shuffle files of every query as soon as it has ended.

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from dockpulse.llm.common import table
+from dockpulse.llm.common import keyed, table
 from dockpulse.session import ship_package
 
 PASSAGE_CHARS = 80
@@ -173,10 +173,11 @@ def benchmark_matches(
     return reduce(DataFrame.union, map(search, _blocks(items))).withColumnRenamed("doc_id", id_column)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` without those that hold a benchmark passage; all columns stay."""
-    hit = benchmark_matches(docs, benchmark, id_column, text_column).select(id_column).distinct()
-    return docs.join(hit, id_column, "left_anti").select(*docs.columns)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
+    """``docs`` without the rows that hold a benchmark passage, whatever their ids; all columns stay."""
+    rows, key = keyed(docs, "decontaminate")
+    hit = benchmark_matches(rows, benchmark, key, text_column).select(key).distinct()
+    return rows.join(hit, key, "left_anti").select(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.llm.common import table, text_function, written
+from dockpulse.llm.common import keyed, table, text_function, written
 from dockpulse.llm.graph import connected_components
 from dockpulse.session import ship_package
 
@@ -210,10 +210,16 @@ def near_duplicate_groups(
 
 
 def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` without those that have a near duplicate of a smaller id; all columns stay."""
-    groups = near_duplicate_groups(docs, id_column, text_column)
-    dropped = groups.filter(F.col(id_column) != F.col("component_id")).select(id_column)
-    return docs.join(dropped, id_column, "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates, that of the smallest id; all columns stay.
+
+    Of rows that repeat the smallest id one stays; a row without an id stays only when
+    its whole group has none.
+    """
+    rows, key = keyed(docs, "near-duplicates")
+    place = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.col(key).alias("key"))
+    groups = near_duplicate_groups(rows.select(place.alias("place"), F.col(text_column).alias("text")), "place", "text")
+    dropped = groups.filter(F.col("place") != F.col("component_id")).select(F.col("place.key").alias(key))
+    return rows.join(dropped, key, "left_anti").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,6 +68,17 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
     assert len(set(found.values())) < 120
 
 
+def test_rows_are_dropped_one_by_one(spark):
+    a, b, item = sentence(11, 60), sentence(12, 60), sentence(13, 30)
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, b), (None, item), (3, item), (3, sentence(14, 60))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.keep_one_per_group(docs)
+    assert sorted(map(tuple, kept.collect())) == sorted([(1, a), (2, b), (3, item), (3, sentence(14, 60))])
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    left = decontaminate.drop_contaminated(docs, benchmark).collect()
+    assert sorted(map(str, left)) == sorted(str(r) for r in docs.collect() if r.text != item)
+
+
 def test_tree_shards_hold_every_linked_pair():
     rng = np.random.default_rng(1)
     points = rng.integers(0, 2**63, 3000, dtype=np.uint64)
