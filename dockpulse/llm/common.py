@@ -76,3 +76,21 @@ def text_function(spark: SparkSession, returns: str, prepare: Callable[[], Calla
             yield pa.array([apply(text) for text in part.to_pylist()], type=arrow_kind)
 
     return F.arrow_udf(run, kind).asNondeterministic()
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches that are sorted by their first column, cut anew so that no value of it is split."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(0)
+        begin = keys.index(keys[-1]).as_py()  # of the last group, which may go on
+        if begin or (held and held[-1].column(0)[-1] != keys[0]):
+            done = [*held, batch.slice(0, begin)]
+            held = []
+            if any(part.num_rows for part in done):
+                yield pa.Table.from_batches(done)
+        held.append(batch.slice(begin))
+    if held:
+        yield pa.Table.from_batches(held)
