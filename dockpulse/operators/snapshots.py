@@ -25,13 +25,14 @@ _STATIONS_TEXT = T.StructType(
 )
 
 
-def _entry_texts() -> Column:
-    return F.from_json("body", _STATIONS_TEXT, {"allowSingleQuotes": "false"})["data"]["stations"]
+def _entries() -> Column:
+    """The declared fields of every entry of a parsed document; NULL for an entry that is no object.
 
-
-def _entry(text: Column) -> Column:
-    """The declared fields of an entry's text; NULL when it is no object."""
-    return F.when(text.startswith("{"), F.from_json(text, _ENTRY_TEXT, {"allowSingleQuotes": "false"}))
+    The parsed entry tells its kind, its text how a number was written.
+    """
+    texts = F.from_json("body", _STATIONS_TEXT, {"allowSingleQuotes": "false"})["data"]["stations"]
+    read = lambda text: F.from_json(text, _ENTRY_TEXT, {"allowSingleQuotes": "false"})
+    return F.zip_with("_stations", texts, lambda entry, text: F.when(F.schema_of_variant(entry).startswith("OBJECT"), read(text)))
 
 
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
@@ -80,7 +81,7 @@ def explode_stations(docs: DataFrame) -> DataFrame:
     """One row per station entry of each usable document, feed scalars kept as their JSON text."""
     u = usable_documents(docs)
     keep = [c for c in ("snapshot_id", "cycle_id", "fetched_at") if c in docs.columns]
-    rows = u.select(*keep, F.posexplode(_entry_texts()).alias("entry_index", "_text")).withColumn("_e", _entry(F.col("_text")))
+    rows = u.select(*keep, F.posexplode(_entries()).alias("entry_index", "_e"))
     return rows.select(
         *keep,
         F.col("entry_index").cast("int").alias("entry_index"),
@@ -92,7 +93,7 @@ def snapshot_scan(docs: DataFrame) -> DataFrame:
     """Usable status documents with their body read into the declared feed schema (scalars as text)."""
     u = usable_documents(docs)
     keep = [c for c in ("snapshot_id", "cycle_id", "fetched_at") if c in docs.columns]
-    return u.select(*keep, F.struct(F.transform(_entry_texts(), _entry).alias("stations")).alias("data"))
+    return u.select(*keep, F.struct(_entries().alias("stations")).alias("data"))
 
 
 def union_snapshots(docs: DataFrame) -> DataFrame:

@@ -24,26 +24,19 @@ def station_dimension_job(spark: SparkSession, folder: str, table_path: str, rej
     docs = tables.info_snapshots(spark, folder)
     kt.write_quarantine(st.rejected_info_documents(docs).select("snapshot_id", "fetched_at", "http_status", "reason"), rejects_path)
     rows = st.sightings(docs)
-    current = kt.read_if_exists(spark, table_path)
-    kt.replace_table(spark, rows if current is None else st.merge_sightings(current.unionByName(rows)), table_path)
-    return spark.read.parquet(table_path).drop("snapshot_id")
+    current = kt.read_current(spark, table_path)
+    merged = rows if current is None else st.merge_sightings(current.unionByName(rows))
+    return kt.replace_table(spark, merged, table_path).drop("snapshot_id")
 
 
-def station_history_job(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
+def station_history_job(spark: SparkSession, folder: str, table_path: str, listings_path: str) -> DataFrame:
     """Merge new attribute versions into the history table, closing each station's previous version.
 
-    Existing versions are treated as listings at their start; re-deriving
-    versions over old versions plus new listings is idempotent.
+    ``listings_path`` keeps what every document has listed, so a document that arrives
+    late and interrupts a version splits it, whatever the order of runs.
     """
-    docs = tables.info_snapshots(spark, folder)
-    fresh = st.listings(docs).select("station_id", "fetched_at", "snapshot_id", *st.ATTRIBUTES)
-    current = kt.read_if_exists(spark, table_path)
-    if current is not None:
-        old = current.select("station_id", F.col("valid_from").alias("fetched_at"), F.lit(-1).cast("bigint").alias("snapshot_id"), *st.ATTRIBUTES)
-        fresh = old.unionByName(fresh)
-    merged = st.versions_from_listings(fresh)
-    kt.replace_table(spark, merged, table_path)
-    return spark.read.parquet(table_path)
+    fresh = st.listings(tables.info_snapshots(spark, folder))
+    return kt.replace_table(spark, st.versions_from_listings(kt.append_new_keys(spark, fresh, listings_path, "snapshot_id")), table_path)
 
 
 def current_status_job(spark: SparkSession, folder: str, table_path: str, seen_path: str) -> DataFrame:
@@ -63,12 +56,13 @@ def current_status_job(spark: SparkSession, folder: str, table_path: str, seen_p
     read = new.select("message_id", F.when(valid, F.col("station_id")).alias("station_id"))
     counts = (read if seen is None else seen.unionByName(read)).filter(F.col("station_id").isNotNull()).groupBy("station_id").count()
     status = ss.current_station_status(new.filter(valid))
-    current = kt.read_if_exists(spark, table_path)
+    current = kt.read_current(spark, table_path)
     latest = kt.latest_rows(status if current is None else current.unionByName(status), "station_id", ["publish_time", "message_id"])
     columns = latest.columns
-    kt.replace_table(spark, latest.drop("message_count").join(counts.withColumnRenamed("count", "message_count"), "station_id").select(columns), table_path)
+    counted = latest.drop("message_count").join(counts.withColumnRenamed("count", "message_count"), "station_id").select(columns)
+    table = kt.replace_table(spark, counted, table_path)
     read.write.mode("append").parquet(seen_path)
-    return spark.read.parquet(table_path)
+    return table
 
 
 def deduplicated_log_job(spark: SparkSession, folder: str, log_path: str) -> DataFrame:

@@ -7,7 +7,7 @@ import uuid
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -65,10 +65,36 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _located(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in whatever store the path names."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+    store, target = _located(spark, path)
+    return store.exists(target)
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder; none when there is no such folder."""
+    store, target = _located(spark, path)
+    return sorted(entry.getPath().getName() for entry in store.listStatus(target)) if store.exists(target) else []
+
+
+def add_folder(rows: DataFrame, path: str, name: str) -> None:
+    """Write ``rows`` as the Parquet folder ``name`` in ``path``, which appears there only when it is complete.
+
+    It is written under a name that readers skip and then renamed, so a run that stops
+    halfway leaves nothing that counts, and nothing is ever overwritten.
+    """
+    spark = rows.sparkSession
+    unfinished = f"{path}/_unfinished-{uuid.uuid4().hex}"
+    rows.write.parquet(unfinished)
+    store, source = _located(spark, unfinished)
+    _, target = _located(spark, f"{path}/{name}")
+    if store.exists(target) or not store.rename(source, target):
+        raise FileExistsError(f"{path}/{name}")
 
 
 _SHIPPED: set[str] = set()

@@ -2,19 +2,17 @@
 
 Documents are read as a stream, so each landed file is published once: the
 checkpoint records which files are done, and a restart resumes after them.
-Each micro-batch writes its envelopes under its batch id with dynamic
-partition overwrite, so a replayed batch replaces its own output instead of
-publishing twice.  Unusable documents go to a quarantine with their reason.
+Each micro-batch is one batch of the message log, so a replayed one does not
+publish twice, and other writers of the log keep their rows.  Unusable documents go to a quarantine with their reason.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockpulse.operators import snapshots as snap
 from dockpulse.schemas import STATUS_SNAPSHOTS
-from dockpulse.sinks.writers import query_id
+from dockpulse.sinks.writers import append_batch, append_envelopes, query_id
 from dockpulse.streaming.jobs import run_to_completion
 
 
@@ -32,15 +30,9 @@ def ingest_job(spark: SparkSession, source: str, log_path: str, rejects_path: st
         batch.persist()
         try:
             # The query id keeps batches of another checkpoint apart from these.
-            tag = F.lit(f"{query_id(spark, checkpoint)}_{batch_id}")
-            (
-                snap.status_messages(batch).select("value", "publish_time").withColumn("batch_id", tag)
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log_path)
-            )
-            (
-                snap.rejected_documents(batch).select("snapshot_id", "fetched_at", "http_status", "reason").withColumn("batch_id", tag)
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(rejects_path)
-            )
+            tag = f"{query_id(spark, checkpoint)}_{batch_id}"
+            append_envelopes(snap.status_messages(batch), log_path, tag)
+            append_batch(snap.rejected_documents(batch).select("snapshot_id", "fetched_at", "http_status", "reason"), rejects_path, tag)
         finally:
             batch.unpersist()
 

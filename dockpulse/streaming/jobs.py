@@ -21,7 +21,7 @@ from dockpulse.operators.windows import WINDOW_LENGTH, WINDOW_SLIDE
 from dockpulse.schemas import STATION_MESSAGES
 from dockpulse.session import ship_package
 from dockpulse.sinks import writers
-from dockpulse.sinks.tables import read_if_exists, replace_table
+from dockpulse.sinks.tables import read_current, replace_table
 from dockpulse.streaming.progress import ProgressLog
 
 WATERMARK_DELAY = "5 seconds"
@@ -165,7 +165,7 @@ def reject_count_stream(stream: DataFrame, horizon: str = REDELIVERY_HORIZON) ->
 
 def upsert_small_table(batch: DataFrame, path: str, key: str, spark: SparkSession) -> None:
     """Merge a batch of updated rows into a small status table, which is rewritten."""
-    old = read_if_exists(spark, path)
+    old = read_current(spark, path)
     merged = batch if old is None else old.join(batch.select(key), key, "left_anti").unionByName(batch)
     replace_table(spark, merged, path)
 

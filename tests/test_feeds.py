@@ -137,11 +137,14 @@ def test_snapshot_scan_reads_declared_schema(spark):
 
 def test_entries_that_are_no_objects_keep_their_row(spark):
     # A made-up document whose entries are deliberately of every JSON kind.
-    body = '{"data": {"stations": [{"station_id": "7", "is_renting": 1}, 5, "x", [1], null]}}'
+    entries = ['{"station_id": "7", "is_renting": 1}', "5", '"x"', "[1]", "null", json.dumps('{"station_id": 1}')]
+    body = '{"data": {"stations": [%s]}}' % ", ".join(entries)
     docs = spark.createDataFrame([(1, 1, dt.datetime(2026, 6, 1), 200, body)], STATUS_SNAPSHOTS)
-    assert [r.station_id for r in snap.explode_stations(docs).orderBy("entry_index").collect()] == ["7", None, None, None, None]
+    assert [r.station_id for r in snap.explode_stations(docs).orderBy("entry_index").collect()] == ["7"] + [None] * 5
+    assert [s and s.station_id for s in snap.snapshot_scan(docs).first().data.stations] == ["7"] + [None] * 5
+    assert {(r.station_id, r.copies) for r in snap.union_snapshots(docs).collect()} == {("7", 1), (None, 5)}
     messages = snap.status_messages(docs)
-    assert messages.count() == 5
+    assert messages.count() == 6
     plan = messages._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Exchange" not in plan
 
