@@ -7,7 +7,9 @@ reading lands in five windows ``[s, s + 5 s)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.functions.timecols import window_label
@@ -89,41 +91,71 @@ def window_labels(assignment: DataFrame) -> DataFrame:
     )
 
 
-def cogroup_metrics(sides: dict[str, DataFrame], strict: bool = False) -> DataFrame:
-    """Full outer co-group of single-metric window means on (station_id, window_start).
+def partial_sums(windowed: DataFrame, metrics: tuple[str, ...] = COUNT_FIELDS, **more: Column) -> DataFrame:
+    """Partial means per station and window: number of messages, and sum and count of each metric.
 
-    ``sides`` maps a mean column name to a frame with ``station_id``,
-    ``window_start``, ``window_ts`` and that column.  A key missing from a side
-    gets NULL for that mean.  With ``strict`` the job fails when a key is
-    missing from a side or appears twice in one.
+    ``windowed`` has ``station_id``, ``window_start`` and the metrics; ``more`` are further
+    aggregates.  Partial means of different messages merge by adding them up.
     """
-    names = list(sides)
-    tagged = []
-    for name in names:
-        df = sides[name].select(
-            "station_id",
-            "window_start",
-            "window_ts",
-            *[(F.col(name) if n == name else F.lit(None).cast("double")).alias(n) for n in names],
-            *[(F.lit(1) if n == name else F.lit(0)).alias(f"_n_{n}") for n in names],
-        )
-        tagged.append(df)
-    union = tagged[0]
-    for df in tagged[1:]:
-        union = union.unionByName(df)
-    out = union.groupBy("station_id", "window_start").agg(
-        F.first("window_ts", ignorenulls=True).alias("window_ts"),
-        *[F.max(n).alias(n) for n in names],
-        *[F.sum(f"_n_{n}").alias(f"_n_{n}") for n in names],
-    )
+    sums = [c for m in metrics for c in (F.sum(m).alias(f"sum_{m}"), F.count(m).alias(f"n_{m}"))]
+    return windowed.groupBy(*KEYS).agg(F.count("*").alias("messages"), *sums, *[c.alias(name) for name, c in more.items()])
+
+
+def window_sums(readings: DataFrame, metrics: tuple[str, ...] = COUNT_FIELDS, **kw) -> DataFrame:
+    """Partial means of ``readings``, which are spread over their windows once for all metrics."""
+    return partial_sums(assign_windows(readings, **kw).select("station_id", F.col("window.start").alias("window_start"), *metrics), metrics)
+
+
+def merge_sums(sums: DataFrame) -> DataFrame:
+    """One row of partial means per station and window, from those of several batches."""
+    return sums.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in sums.columns if c not in KEYS])
+
+
+def _mean(metric: str) -> Column:
+    return F.try_divide(f"sum_{metric}", f"n_{metric}")
+
+
+def _label(length: str) -> Column:
+    return window_label(F.col("window_start") + F.expr(f"INTERVAL {length}")).alias("window_ts")
+
+
+def means_of(sums: DataFrame, *keep: str, length: str = WINDOW_LENGTH) -> DataFrame:
+    """The four window means from partial means, in the result column order, then the columns in ``keep``."""
+    means = {f"avg_{m}": _mean(m).alias(f"avg_{m}") for m in COUNT_FIELDS}
+    return sums.select(*KEYS, _label(length), *[means[c] for c in RESULT_COLUMNS if c in means], *keep)
+
+
+def single_means(sums: DataFrame, metrics: tuple[str, ...] = COUNT_FIELDS) -> DataFrame:
+    """The single-metric means in one frame, a row per station, window and ``metric``."""
+    entries = [F.struct(F.lit(f"avg_{m}").alias("metric"), _mean(m).alias("value")) for m in metrics]
+    return sums.select(*KEYS, F.inline(F.array(*entries)))
+
+
+def cogroup_means(means: DataFrame, names: list[str], strict: bool = False, length: str = WINDOW_LENGTH) -> DataFrame:
+    """Full outer co-group of single-metric means, given as rows of ``metric`` and ``value``, on station and window.
+
+    A key without a metric gets NULL for it.  With ``strict`` the job fails when a key
+    lacks a metric or has one twice.  Means that come from one set of partial means are
+    dealt by the key already and are not shuffled again.
+    """
+    own = {n: F.when(F.col("metric") == n, F.col("value")) for n in names}
+    times = [F.count(F.when(F.col("metric") == n, 1)).alias(f"_n_{n}") for n in names]
+    out = means.groupBy(*KEYS).agg(*[F.max(c).alias(n) for n, c in own.items()], *times)
     if strict:
-        bad = None
-        for n in names:
-            cond = F.col(f"_n_{n}") != 1
-            bad = cond if bad is None else (bad | cond)
+        bad = reduce(Column.__or__, [F.col(f"_n_{n}") != 1 for n in names])
         message = F.concat(F.lit("co-group key not matched exactly once: "), F.coalesce(F.col("station_id"), F.lit("null")))
         out = out.withColumn("station_id", F.when(bad, F.raise_error(message).cast("string")).otherwise(F.col("station_id")))
-    return out.select("station_id", "window_start", "window_ts", *names)
+    return out.select(*KEYS, _label(length), *names)
+
+
+def cogroup_metrics(sides: dict[str, DataFrame], strict: bool = False, length: str = WINDOW_LENGTH) -> DataFrame:
+    """Co-group single-metric means that come as a frame each.
+
+    ``sides`` maps a mean column name to a frame with ``station_id``, ``window_start`` and
+    that column; see ``cogroup_means``.
+    """
+    rows = [df.select(*KEYS, F.lit(name).alias("metric"), F.col(name).alias("value")) for name, df in sides.items()]
+    return cogroup_means(reduce(DataFrame.unionByName, rows), list(sides), strict, length)
 
 
 def drop_null_keys(df: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockpulse.operators import lines as ln
 from dockpulse.operators import messages as msg
 from dockpulse.operators import snapshots as snap
 from dockpulse.operators import station_stats as ss
@@ -12,6 +13,7 @@ from dockpulse.operators import stations as st
 from dockpulse.session import checkpoint_root
 from dockpulse.sinks import tables as kt
 from dockpulse.sources import tables
+from dockpulse.streaming import lateness
 
 
 def station_dimension_job(spark: SparkSession, folder: str, table_path: str, rejects_path: str) -> DataFrame:
@@ -83,3 +85,15 @@ def quarantine_messages(spark: SparkSession, folder: str, rejects_path: str, str
     if strict:
         rejected = msg.fail_on_reject(rejected)
     kt.write_quarantine(rejected, rejects_path)
+
+
+def corrected_averages_job(spark: SparkSession, folder: str, emitted: DataFrame, table_path: str) -> DataFrame:
+    """Merge corrections of late readings into the averages that the stream emitted, one row per station and window.
+
+    ``emitted`` are the stream's rows of the averages table.  The table in ``table_path``
+    then equals a backfill; running it again leaves it unchanged.
+    """
+    checkpoint_root(spark)
+    valid = msg.valid_readings(tables.station_messages(spark, folder), with_landed_at=True).checkpoint()
+    corrected = ln.to_table_rows(lateness.corrected_averages(valid))
+    return kt.replace_table(spark, emitted.join(corrected, ["station_id", "timestamp"], "left_anti").unionByName(corrected), table_path)

@@ -69,17 +69,13 @@ def avg_disabled_docks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cogroup_metrics(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    """Co-group the four single-metric mean streams into one wide row per station and window.
+    """Co-group the four single-metric means into one wide row per station and window.
 
-    The four sides share one decoded and deduplicated input, read once.
+    All four come from one set of partial means, so readings are decoded and spread over
+    their windows once.
     """
-    readings = shared_readings(spark, folder)
-    sides = {f"avg_{m}": win.metric_means(readings, (m,)) for m in msg.COUNT_FIELDS}
-    out = win.cogroup_metrics(
-        {k: sides[k] for k in ("avg_available_bikes", "avg_disabled_bikes", "avg_available_docks", "avg_disabled_docks")},
-        strict=strict,
-    )
-    return out.select(*win.RESULT_COLUMNS)
+    means = win.single_means(win.window_sums(valid_readings(spark, folder)))
+    return win.cogroup_means(means, list(win.RESULT_COLUMNS[3:]), strict)
 
 
 def window_label(spark: SparkSession, folder: str) -> DataFrame:

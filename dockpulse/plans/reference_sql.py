@@ -165,3 +165,26 @@ SELECT DISTINCT w.ws AS window_start, w.ws + INTERVAL 5 SECOND AS window_end, {_
 KEYED_AVAILABLE_BIKES = DECODED_MESSAGES_CTE + _WINDOWED + f"""
 SELECT w.station_id, w.ws AS window_start, {_LABEL} AS window_ts, w.message_id, w.available_bikes AS metric_value FROM windowed w
 """
+
+# Text lines of the earlier run and the log's window means as rows of one averages table.
+AVERAGES_TABLE = f"""
+SELECT station_id, avg_available_bikes AS available_bikes, avg_disabled_bikes AS disabled_bikes,
+  avg_available_docks AS available_docks, avg_disabled_docks AS disabled_docks, timestamp
+FROM ({RELOADED_AVERAGE_LINES})
+UNION ALL
+SELECT station_id, available_bikes, disabled_bikes, available_docks, disabled_docks, timestamp AT TIME ZONE 'UTC' FROM ({TABLE_ROWS})
+"""
+
+# Windows that a message reached after the watermark (greatest earlier publish time minus 5 seconds) had passed their end.
+CORRECTED_AVERAGES = DECODED_MESSAGES_CTE + """
+, landed AS (
+  SELECT v.*, max(v.publish_time) OVER (ORDER BY l.landed_at, v.message_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 5 SECOND AS watermark
+  FROM valid v JOIN (SELECT message_id, min(landed_at) AS landed_at FROM station_messages GROUP BY message_id) l USING (message_id)
+)
+""" + _WINDOWED.replace("FROM valid v", "FROM landed v") + f"""
+SELECT w.station_id, w.ws AS window_start, {_LABEL} AS window_ts,
+  avg(w.available_bikes) AS avg_available_bikes, avg(w.disabled_bikes) AS avg_disabled_bikes,
+  avg(w.available_docks) AS avg_available_docks, avg(w.disabled_docks) AS avg_disabled_docks,
+  count(*) AS messages, count(*) FILTER (epoch_us(w.ws) + 5000000 <= epoch_us(w.watermark)) AS late_messages
+FROM windowed w GROUP BY w.station_id, w.ws HAVING late_messages > 0
+"""

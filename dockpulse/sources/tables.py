@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockpulse.schemas import TABLES
 
@@ -24,6 +25,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def state_of(table: DataFrame) -> str:
+    """A key for the files that a table read from disk consists of; it changes when files are added or replaced."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    count, mixed = files.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()
+    return f"{count}-{mixed}"
+
+
 def station_messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "station_messages")
 

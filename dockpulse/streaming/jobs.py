@@ -22,18 +22,24 @@ from dockpulse.schemas import STATION_MESSAGES
 from dockpulse.session import ship_package
 from dockpulse.sinks import writers
 from dockpulse.sinks.tables import read_current, replace_table
-from dockpulse.streaming.progress import ProgressLog
+from dockpulse.streaming.progress import SEEN, ProgressLog
 
 WATERMARK_DELAY = "5 seconds"
+# Log files read in one micro-batch, by size: it bounds what is open at once when much has landed.
+BATCH_BYTES = 1 << 30
 # Redeliveries land up to a few minutes after the first copy; ids are remembered this long.
 REDELIVERY_HORIZON = "15 minutes"
 
 
-def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed message log as an unbounded stream of envelopes, in landing order."""
+def read_message_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """The landed message log as an unbounded stream of envelopes, in landing order of its files."""
     reader = spark.readStream.schema(STATION_MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(path)
 
 
@@ -81,9 +87,10 @@ def window_average_stream(stream: DataFrame, delay: str = WATERMARK_DELAY) -> Da
     message id, so a repeated message counts once; a message late for a
     closed window is dropped there while it still counts in its open windows.
     The second aggregation averages per station and window.  Both keep state
-    only for windows the watermark has not yet closed.
+    only for windows the watermark has not yet closed.  The greatest publish time of
+    each batch is observed as ``SEEN``.
     """
-    valid = valid_message_stream(stream).withWatermark("publish_time", delay)
+    valid = valid_message_stream(stream).observe(SEEN, F.max(F.unix_micros("publish_time")).alias("greatest")).withWatermark("publish_time", delay)
     windowed = F.window("publish_time", WINDOW_LENGTH, WINDOW_SLIDE).alias("window")
     once = valid.groupBy("station_id", windowed, "message_id").agg(*[F.first(c).alias(c) for c in msg.COUNT_FIELDS])
     agg = once.groupBy("station_id", "window").agg(*[F.avg(c).alias(f"avg_{c}") for c in msg.COUNT_FIELDS])
@@ -108,10 +115,13 @@ def station_window_averages_job(
     delay: str = WATERMARK_DELAY,
     end_marker_station: str | None = None,
     end_marker_path: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = BATCH_BYTES,
 ) -> list[dict]:
     """Run the averaging job over everything landed in ``source``; return per-batch progress.
 
+    Files are read in landing order, at most about ``max_bytes_per_trigger`` in one batch,
+    so windows close and leave the state while the rest of the log is still to be read.
+
     Invalid messages go to ``quarantine_path`` with their reason; each
     emitted window is appended once to the table (keyed by query and batch, so a
     replay replaces its batch) and written to its own text file.  Rows of
@@ -119,7 +129,7 @@ def station_window_averages_job(
     shutdown) are dropped before the sinks; ``end_marker_path`` may hold that
     message apart from the log.
     """
-    stream = read_message_stream(spark, source, max_files_per_trigger)
+    stream = read_message_stream(spark, source, max_bytes_per_trigger=max_bytes_per_trigger)
     if quarantine_path:
         rejected = msg.decode_rows(stream, keep=("landed_at",))
         fenced = rejected.select(F.inline(F.array(F.struct(*rejected.columns))))

@@ -24,6 +24,15 @@ def test_flagship_shuffles_twice_and_scans_needed_columns(spark, mid_dir):
     assert "partial_avg" in plan
 
 
+def test_cogroup_spreads_readings_once(spark, mid_dir):
+    from dockpulse.plans import readings
+
+    plan = _plan(readings.cogroup_metrics(spark, mid_dir))
+    # The co-group itself needs no shuffle: the partial means are dealt by its key.
+    assert plan.count("Exchange") == 2
+    assert plan.count("FileScan") == 1 and plan.count("Expand") == 1
+
+
 def test_minute_report_reads_only_needed_columns(spark, mid_dir):
     messages = spark.read.parquet(f"{mid_dir}/station_messages.parquet")
     df = ss.station_minute_averages(msg.valid_readings(messages))

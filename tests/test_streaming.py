@@ -8,6 +8,7 @@ import json
 import os
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from dockpulse.sinks import writers
 from dockpulse.streaming import jobs, lateness
@@ -123,3 +124,40 @@ def test_bikes_in_use_ignores_new_stations_and_outages(spark):
     assert [(out[i].stations_reporting, out[i].docked_bikes, out[i].bikes_in_use) for i in (0, 1, 2, 4, 3601, 3602)] == [
         (1, 10, 0), (1, 10, 0), (1, 7, 3), (2, 27, 3), (2, 27, 3), (2, 28, 2)
     ]
+
+
+def test_windows_leave_the_state_while_the_log_is_read(spark, tmp_path):
+    """Seven made-up files, a batch each: emission times follow the files, and state does not pile up."""
+    from dockpulse.plans.streams import emitted_after
+
+    src, table, text, ckpt = (str(tmp_path / p) for p in ("log", "table", "text", "ckpt"))
+    for n in range(7):
+        _land(spark, src, [(station, 20_000 * n + 10 * i + 1, i) for station in "AB" for i in range(30)], n)
+    progress = jobs.station_window_averages_job(spark, src, table, text, ckpt, max_bytes_per_trigger=1)
+    state = [p["state_rows"] for p in progress]
+    assert max(state) < 3 * 60 * 5 and any(later < earlier for earlier, later in zip(state, state[1:]))
+    rows = emitted_after(writers.read_table_batches(spark, table), progress).collect()
+    assert len({r.emitted_after for r in rows}) >= 5
+    assert all((r.emitted_after - r.window_start).total_seconds() >= 10 for r in rows)
+    # The publish times end in 291 ms, which is told in full.
+    assert {r.emitted_after.microsecond for r in rows} == {291_000}
+
+
+def test_corrections_turn_emitted_averages_into_a_backfill(spark, mid_dir, tmp_path):
+    from frames import diff, duck
+
+    from dockpulse.operators import lines as ln
+    from dockpulse.plans import maintenance, outputs, streams
+    from dockpulse.plans import reference_sql as ref
+
+    want = duck(mid_dir).execute(ref.CORRECTED_AVERAGES).df()
+    assert diff(streams.correct_late_averages(spark, mid_dir).toPandas(), want) == []
+    assert len(want)
+    # Emitted means that lack some late windows and have others wrong.
+    backfill = outputs.to_table_rows(spark, mid_dir)
+    late = ln.to_table_rows(streams.correct_late_averages(spark, mid_dir)).select("station_id", "timestamp", "available_docks")
+    wrong = late.filter("hash(station_id) % 2 = 0").select("station_id", "timestamp", F.lit(-1.0).alias("available_bikes"), *[F.lit(0.0).alias(c) for c in ("disabled_bikes", "available_docks", "disabled_docks")])
+    emitted = backfill.join(late, ["station_id", "timestamp"], "left_anti").unionByName(wrong)
+    for _ in range(2):
+        table = maintenance.corrected_averages_job(spark, mid_dir, emitted, str(tmp_path / "table"))
+        assert diff(table.toPandas(), backfill.toPandas()) == []
