@@ -1,60 +1,119 @@
-"""Stupid-backoff language-model scores, computed with joins.
+"""Stupid-backoff language-model scores from n-gram counts of the whole corpus.
 
-Every word is scored by how often it follows the word before it in the whole
-corpus; a pair seen nowhere else falls back to the word's own frequency, times
-``BACKOFF``.  The scored occurrence itself is left out of all counts.  Pairs are
-handled in slices by hash, one after another, and a slice's shuffle files go when
-it is done; the slices' sums add up to the documents' scores.
+A word is scored by how often it follows the words before it; a sequence seen nowhere
+else falls back to the next shorter one, times ``BACKOFF``, down to the word's own
+frequency.  The scored occurrence itself is left out of all counts.
+
+Documents are dealt into blocks.  Each block's n-grams are counted once and make rows
+``(block, gram, n)``; summed by ``gram``, these are the count table, which is joined back
+to the blocks' rows.  So a gram is shuffled once for each block that has it, however
+often it occurs there, and a block meets only the counts that it needs.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.llm.common import shuffles_released, table, written
+from dockpulse.session import ship_package
 
 BACKOFF = 0.4
-# Stands for the missing word before the first one.
-START = 0
-SLICES = 4
+ORDER = 2  # words of the longest n-gram
+BLOCK_BYTES = 8 << 20  # text of a block, about
+ALL_WORDS = 0  # stands for every word, so its count is the corpus size
+_MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
+
+
+class _Hashes(dict):
+    """Hashes of the words met so far."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        return value
+
+
+def text_grams(text: str | None, order: int, hashes: _Hashes) -> list[np.ndarray]:
+    """For each length up to ``order`` the hashes of a text's n-grams, in the order of their last words."""
+    words = (text or "").lower().split()
+    single = np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words))
+    grams = [single]
+    for length in range(2, order + 1):
+        before = grams[-1][:-1]
+        grams.append(((before ^ (before >> np.uint64(29))) * _MIX[0] + single[length - 1 :]) * _MIX[1])
+    return grams
+
+
+def block_counts(order: int):
+    """Counts of the n-grams of a block of texts."""
+
+    def count(block: pa.Table) -> pa.Table:
+        hashes = _Hashes()
+        texts = [text_grams(text.as_py(), order, hashes) for text in block["text"]]
+        grams, n = np.unique(np.concatenate([g for text in texts for g in text]), return_counts=True)
+        words = sum(len(text[0]) for text in texts)
+        grams, n = np.append(grams, np.uint64(ALL_WORDS)), np.append(n, words)
+        return pa.table({"block": np.full(len(n), block["block"][0].as_py()), "gram": grams.view(np.int64), "n": n})
+
+    return count
+
+
+def text_scores(grams: list[np.ndarray], others: list[np.ndarray], words: int) -> np.ndarray:
+    """The score of every word, given how often each gram occurs elsewhere."""
+    score = np.maximum(others[0], 0.5) / max(words, 1)
+    for length in range(2, len(grams) + 1):
+        longer = np.zeros(len(score))
+        longer[length - 1 :] = others[length - 1] / np.maximum(others[length - 2][: len(others[length - 1])], 1)
+        score = np.where(longer > 0, longer, BACKOFF * score)
+    return score
+
+
+def block_scores(order: int):
+    """Number of words and sum of their scores' logarithms for each text of a block."""
 
+    def score(block: pa.Table, counts: pa.Table) -> pa.Table:
+        known = counts["gram"].to_numpy().view(np.uint64)
+        by_gram = np.argsort(known)
+        known, n = np.append(known[by_gram], np.uint64(0)), np.append(counts["n"].to_numpy()[by_gram], 1)
+        words = int(n[0]) if known[0] == ALL_WORDS else 1
+        hashes, sums, sizes = _Hashes(), [], []
+        for text in block["text"]:
+            grams = text_grams(text.as_py(), order, hashes)
+            # Grams without a count occur here only.
+            at = [np.searchsorted(known[:-1], g) for g in grams]
+            others = [np.where(known[a] == g, n[a] - 1, 0) for a, g in zip(at, grams)]
+            sums.append(float(np.log(text_scores(grams, others, words)).sum()))
+            sizes.append(len(grams[0]))
+        return pa.table({"doc_id": block["doc_id"], "log": pa.array(sums, pa.float64()), "n": pa.array(sizes, pa.int64())})
 
-def word_pairs(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Rows ``(doc_id, a, b)``: hashes of every word ``b`` and the one before it (``START`` for the first)."""
-    words = F.filter(F.split(F.lower(F.coalesce(text_column, F.lit(""))), r"\s+"), lambda w: w != "")
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    before = lambda h: F.concat(F.array(F.lit(START).cast("long")), h)
-    pairs = F.flatten(F.transform(F.array(hashes), lambda h: F.filter(F.arrays_zip(before(h).alias("a"), h.alias("b")), lambda p: p["b"].isNotNull())))
-    return docs.select(F.col(id_column).alias("doc_id"), F.inline(pairs).alias("a", "b"))
+    return score
 
 
-def backoff_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def backoff_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", order: int = ORDER) -> DataFrame:
     """One row per document: id, words, and the mean natural logarithm of their scores.
 
-    Texts without words, null ones too, have no score.  Rows that repeat an id count
-    as one document; documents without an id are scored together.
+    Words end at white space and are compared in lower case.  Texts without words, null
+    ones too, have no score.  Rows that repeat an id count as one document; documents
+    without an id are scored together.
     """
-    pairs = word_pairs(docs, id_column, text_column)
-    spark, sums = docs.sparkSession, []
+    spark = docs.sparkSession
+    ship_package(spark)
+    own = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    size = own.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = own.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(size // BLOCK_BYTES + 1)))
+    kind = own.schema["doc_id"].dataType.simpleString()
     with shuffles_released(spark):
-        words = written(pairs.groupBy(F.col("b").alias("word")).agg(F.count("*").alias("n")), "words")
-        total = words.agg(F.sum("n")).first()[0] or 0
-        for part in range(SLICES):
-            own = pairs.filter(F.pmod(F.xxhash64("a", "b"), F.lit(SLICES)) == part)
-            counted = own.join(own.groupBy("a", "b").agg((F.count("*") - 1).alias("others")), ["a", "b"])
-            known = (F.col("a") != START) & (F.col("others") > 0)
-            # A known pair is divided by its first word's count, another falls back to its second word's.
-            keyed = counted.select("doc_id", F.when(known, F.col("a")).otherwise(F.col("b")).alias("word"), F.when(known, F.col("others")).alias("others"))
-            score = F.when(F.col("others").isNotNull(), F.col("others") / F.greatest(F.col("n") - 1, F.lit(1)))
-            score = F.coalesce(score, BACKOFF * F.greatest(F.col("n") - 1, F.lit(0.5)) / max(total, 1))
-            sums.append(written(keyed.join(words, "word").groupBy("doc_id").agg(F.sum(F.log(score)).alias("log"), F.count("*").alias("n")), "scores"))
-    scored = reduce(DataFrame.union, sums).groupBy("doc_id").agg(F.sum("log").alias("log"), F.sum("n").alias("n"))
-    ids = docs.select(F.col(id_column).alias("doc_id")).distinct()
-    joined = ids.join(scored, ids.doc_id.eqNullSafe(scored.doc_id), "left")
-    return joined.select(ids.doc_id.alias(id_column), F.coalesce("n", F.lit(0)).alias("n_words"), (F.col("log") / F.col("n")).alias("score"))
+        grams = written(blocks.groupBy("block").applyInArrow(block_counts(order), "block long, gram long, n long"), "grams")
+        # A gram that occurs once in all has no others.
+        counts = grams.groupBy("gram").agg(F.sum("n").alias("n")).filter("n > 1")
+        needed = written(grams.select("block", "gram").join(counts, "gram"), "gram-counts")
+        scored = blocks.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(block_scores(order), f"doc_id {kind}, log double, n long")
+        scored = written(scored, "scores")
+    sums = scored.groupBy("doc_id").agg(F.sum("log").alias("log"), F.sum("n").alias("n"))
+    return sums.select(F.col("doc_id").alias(id_column), F.col("n").alias("n_words"), F.when(F.col("n") > 0, F.col("log") / F.col("n")).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -207,20 +208,28 @@ def test_languages_of_held_out_documents(spark, mid_dir):
     assert {r.lang_pred for r in language.identify_languages(nothing, docs).collect()} == {"und"}
 
 
-def test_backoff_scores_match_counts(spark):
-    texts = {1: "a b a b c", 2: "a b d", 3: None, 4: "e"}
-    pairs = [(i, a, b) for i, t in texts.items() if t for a, b in zip([None, *t.split()], t.split())]
-    ones = [b for _, _, b in pairs]
-    keys = [(a, b) for _, a, b in pairs]
-    expected = {i: [] for i in texts}
-    for i, a, b in pairs:
-        others = keys.count((a, b)) - 1
-        known = a is not None and others > 0
-        expected[i].append(np.log(others / max(ones.count(a) - 1, 1) if known else 0.4 * max(ones.count(b) - 1, 0.5) / len(ones)))
-    rows = backoff.backoff_scores(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
-    assert {r.doc_id: r.n_words for r in rows} == {i: len(x) for i, x in expected.items()}
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_backoff_scores_match_counts(spark, monkeypatch, order):
+    monkeypatch.setattr(backoff, "BLOCK_BYTES", 8)
+    texts = {1: "a b A b c", 2: "a b d", 3: None, 4: "e", 5: "x a b  c", 6: "b\nc a b c"}
+    words = {i: (t or "").lower().split() for i, t in texts.items()}
+    grams = Counter(tuple(w[i : i + n]) for w in words.values() for n in range(1, order + 1) for i in range(len(w) - n + 1))
+    total = sum(map(len, words.values()))
+
+    def score(before: tuple, word: str, longest: int) -> float:
+        if longest == 1:
+            return max(grams[(word,)] - 1, 0.5) / total
+        context = before[len(before) - longest + 1 :]
+        if len(before) >= longest - 1 and grams[(*context, word)] > 1:
+            return (grams[(*context, word)] - 1) / max(grams[context] - 1, 1)
+        return backoff.BACKOFF * score(before, word, longest - 1)
+
+    rows = backoff.backoff_scores(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), order=order).collect()
+    assert {r.doc_id: r.n_words for r in rows} == {i: len(w) for i, w in words.items()}
     for r in rows:
-        assert r.score == (pytest.approx(np.mean(expected[r.doc_id])) if expected[r.doc_id] else None)
+        w = words[r.doc_id]
+        logs = [np.log(score(tuple(w[:i]), word, order)) for i, word in enumerate(w)]
+        assert r.score == (pytest.approx(np.mean(logs)) if logs else None)
 
 
 def test_chat_examples_round_trip(spark):
