@@ -4,10 +4,10 @@ A word is scored by how often it follows the words before it; a sequence seen no
 else falls back to the next shorter one, times ``BACKOFF``, down to the word's own
 frequency.  The scored occurrence itself is left out of all counts.
 
-Documents are dealt into blocks.  Each block's n-grams are counted once and make rows
-``(block, gram, n)``; summed by ``gram``, these are the count table, which is joined back
-to the blocks' rows.  So a gram is shuffled once for each block that has it, however
-often it occurs there, and a block meets only the counts that it needs.
+Documents are dealt into blocks and n-grams into slices of their hashes.  A block sends
+each slice its grams as one sorted array with their counts.  A slice is one part of the
+count table: it adds up the counts of all blocks and joins them back to the blocks'
+grams.  Grams seen only once stay there, as they have no others.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from dockpulse.session import ship_package
 BACKOFF = 0.4
 ORDER = 2  # words of the longest n-gram
 BLOCK_BYTES = 8 << 20  # text of a block, about
+SLICE_BYTES = 24 << 20  # text whose grams a slice gets, about
 ALL_WORDS = 0  # stands for every word, so its count is the corpus size
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
 
@@ -47,20 +48,45 @@ def text_grams(text: str | None, order: int, hashes: _Hashes) -> list[np.ndarray
     return grams
 
 
-def block_counts(order: int):
-    """Counts of the n-grams of a block of texts."""
+def _binary(arrays: list[np.ndarray]) -> pa.Array:
+    return pa.array([a.tobytes() for a in arrays], pa.binary())
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
+
+
+def block_counts(order: int, slices: int):
+    """Sorted n-grams of a block of texts with their counts, a row for each slice."""
 
     def count(block: pa.Table) -> pa.Table:
         hashes = _Hashes()
         texts = [text_grams(text.as_py(), order, hashes) for text in block["text"]]
         grams, n = np.unique(np.concatenate([g for text in texts for g in text]), return_counts=True)
-        words = sum(len(text[0]) for text in texts)
-        grams, n = np.append(grams, np.uint64(ALL_WORDS)), np.append(n, words)
-        return pa.table({"block": np.full(len(n), block["block"][0].as_py()), "gram": grams.view(np.int64), "n": n})
+        grams, n = np.append(np.uint64(ALL_WORDS), grams), np.append(sum(len(text[0]) for text in texts), n)
+        numbers = ((grams >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
+        begins = np.nonzero(np.diff(numbers, prepend=-1))[0]
+        return pa.table({
+            "slice": numbers[begins], "block": np.full(len(begins), block["block"][0].as_py()),
+            "grams": _binary(np.split(grams, begins[1:])), "n": _binary(np.split(n.astype(np.uint32), begins[1:])),
+        })
 
     return count
 
 
+def slice_counts(part: pa.Table) -> pa.Table:
+    """The counts of a slice's grams over all blocks, given back to each block that has the gram."""
+    grams, own = _joined(part["grams"], np.uint64), _joined(part["n"], np.uint32)
+    order = np.argsort(grams, kind="stable")
+    ordered = grams[order]
+    begins = np.nonzero(np.append(True, ordered[1:] != ordered[:-1]))[0]
+    totals = np.empty(len(grams), dtype=np.int64)
+    totals[order] = np.repeat(np.add.reduceat(own[order].astype(np.int64), begins), np.diff(np.append(begins, len(grams))))
+    ends = np.cumsum([len(g.as_py()) // 8 for g in part["grams"]])[:-1]
+    found = [(g[n > 1], n[n > 1]) for g, n in zip(np.split(grams, ends), np.split(totals, ends))]
+    return pa.table({"block": part["block"], "grams": _binary([g for g, _ in found]), "n": _binary([n for _, n in found])})
+
+
 def text_scores(grams: list[np.ndarray], others: list[np.ndarray], words: int) -> np.ndarray:
     """The score of every word, given how often each gram occurs elsewhere."""
     score = np.maximum(others[0], 0.5) / max(words, 1)
@@ -75,9 +101,9 @@ def block_scores(order: int):
     """Number of words and sum of their scores' logarithms for each text of a block."""
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
-        known = counts["gram"].to_numpy().view(np.uint64)
+        known = _joined(counts["grams"], np.uint64)
         by_gram = np.argsort(known)
-        known, n = np.append(known[by_gram], np.uint64(0)), np.append(counts["n"].to_numpy()[by_gram], 1)
+        known, n = np.append(known[by_gram], np.uint64(0)), np.append(_joined(counts["n"], np.int64)[by_gram], 1)
         words = int(n[0]) if known[0] == ALL_WORDS else 1
         hashes, sums, sizes = _Hashes(), [], []
         for text in block["text"]:
@@ -106,11 +132,9 @@ def backoff_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str
     blocks = own.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(size // BLOCK_BYTES + 1)))
     kind = own.schema["doc_id"].dataType.simpleString()
     with shuffles_released(spark):
-        grams = written(blocks.groupBy("block").applyInArrow(block_counts(order), "block long, gram long, n long"), "grams")
-        # A gram that occurs once in all has no others.
-        counts = grams.groupBy("gram").agg(F.sum("n").alias("n")).filter("n > 1")
-        needed = written(grams.select("block", "gram").join(counts, "gram"), "gram-counts")
-        scored = blocks.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(block_scores(order), f"doc_id {kind}, log double, n long")
+        grams = blocks.groupBy("block").applyInArrow(block_counts(order, size // SLICE_BYTES + 1), "slice long, block long, grams binary, n binary")
+        counts = written(grams.groupBy("slice").applyInArrow(slice_counts, "block long, grams binary, n binary"), "gram-counts")
+        scored = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(block_scores(order), f"doc_id {kind}, log double, n long")
         scored = written(scored, "scores")
     sums = scored.groupBy("doc_id").agg(F.sum("log").alias("log"), F.sum("n").alias("n"))
     return sums.select(F.col("doc_id").alias(id_column), F.col("n").alias("n_words"), F.when(F.col("n") > 0, F.col("log") / F.col("n")).alias("score"))

@@ -211,6 +211,7 @@ def test_languages_of_held_out_documents(spark, mid_dir):
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_backoff_scores_match_counts(spark, monkeypatch, order):
     monkeypatch.setattr(backoff, "BLOCK_BYTES", 8)
+    monkeypatch.setattr(backoff, "SLICE_BYTES", 8)
     texts = {1: "a b A b c", 2: "a b d", 3: None, 4: "e", 5: "x a b  c", 6: "b\nc a b c"}
     words = {i: (t or "").lower().split() for i, t in texts.items()}
     grams = Counter(tuple(w[i : i + n]) for w in words.values() for n in range(1, order + 1) for i in range(len(w) - n + 1))
