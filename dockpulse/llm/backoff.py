@@ -7,7 +7,7 @@ frequency.  The scored occurrence itself is left out of all counts.
 Documents are dealt into blocks and n-grams into slices of their hashes.  A block sends
 each slice its grams as one sorted array with their counts.  A slice is one part of the
 count table: it adds up the counts of all blocks and joins them back to the blocks'
-grams.  Grams seen only once stay there, as they have no others.
+grams.  What a block gets are totals in the order of its grams.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from dockpulse.session import ship_package
 
 BACKOFF = 0.4
 ORDER = 2  # words of the longest n-gram
-BLOCK_BYTES = 8 << 20  # text of a block, about
-SLICE_BYTES = 24 << 20  # text whose grams a slice gets, about
+BLOCK_BYTES = 4 << 20  # text of a block, about
+SLICE_BYTES = 12 << 20  # text whose grams a slice gets, about
 ALL_WORDS = 0  # stands for every word, so its count is the corpus size
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
 
@@ -75,7 +75,7 @@ def block_counts(order: int, slices: int):
 
 
 def slice_counts(part: pa.Table) -> pa.Table:
-    """The counts of a slice's grams over all blocks, given back to each block that has the gram."""
+    """The counts of a slice's grams over all blocks, given back to each block in the order of its grams."""
     grams, own = _joined(part["grams"], np.uint64), _joined(part["n"], np.uint32)
     order = np.argsort(grams, kind="stable")
     ordered = grams[order]
@@ -83,8 +83,7 @@ def slice_counts(part: pa.Table) -> pa.Table:
     totals = np.empty(len(grams), dtype=np.int64)
     totals[order] = np.repeat(np.add.reduceat(own[order].astype(np.int64), begins), np.diff(np.append(begins, len(grams))))
     ends = np.cumsum([len(g.as_py()) // 8 for g in part["grams"]])[:-1]
-    found = [(g[n > 1], n[n > 1]) for g, n in zip(np.split(grams, ends), np.split(totals, ends))]
-    return pa.table({"block": part["block"], "grams": _binary([g for g, _ in found]), "n": _binary([n for _, n in found])})
+    return pa.table({"block": part["block"], "slice": part["slice"], "totals": _binary(np.split(totals, ends))})
 
 
 def text_scores(grams: list[np.ndarray], others: list[np.ndarray], words: int) -> np.ndarray:
@@ -101,19 +100,16 @@ def block_scores(order: int):
     """Number of words and sum of their scores' logarithms for each text of a block."""
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
-        known = _joined(counts["grams"], np.uint64)
-        by_gram = np.argsort(known)
-        known, n = np.append(known[by_gram], np.uint64(0)), np.append(_joined(counts["n"], np.int64)[by_gram], 1)
-        words = int(n[0]) if known[0] == ALL_WORDS else 1
-        hashes, sums, sizes = _Hashes(), [], []
-        for text in block["text"]:
-            grams = text_grams(text.as_py(), order, hashes)
-            # Grams without a count occur here only.
-            at = [np.searchsorted(known[:-1], g) for g in grams]
-            others = [np.where(known[a] == g, n[a] - 1, 0) for a, g in zip(at, grams)]
-            sums.append(float(np.log(text_scores(grams, others, words)).sum()))
-            sizes.append(len(grams[0]))
-        return pa.table({"doc_id": block["doc_id"], "log": pa.array(sums, pa.float64()), "n": pa.array(sizes, pa.int64())})
+        hashes = _Hashes()
+        texts = [text_grams(text.as_py(), order, hashes) for text in block["text"]]
+        _, at = np.unique(np.concatenate([g for text in texts for g in text]), return_inverse=True)
+        totals = _joined(counts.sort_by("slice")["totals"], np.int64)
+        words, others = int(totals[0]), totals[1:][at] - 1
+        ends = np.cumsum([len(g) for text in texts for g in text])[:-1]
+        parts = np.split(others, ends)
+        scores = [text_scores(text, parts[i * order : (i + 1) * order], words) for i, text in enumerate(texts)]
+        sums = [float(np.log(s).sum()) for s in scores]
+        return pa.table({"doc_id": block["doc_id"], "log": pa.array(sums, pa.float64()), "n": pa.array([len(t[0]) for t in texts], pa.int64())})
 
     return score
 
@@ -133,7 +129,7 @@ def backoff_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str
     kind = own.schema["doc_id"].dataType.simpleString()
     with shuffles_released(spark):
         grams = blocks.groupBy("block").applyInArrow(block_counts(order, size // SLICE_BYTES + 1), "slice long, block long, grams binary, n binary")
-        counts = written(grams.groupBy("slice").applyInArrow(slice_counts, "block long, grams binary, n binary"), "gram-counts")
+        counts = written(grams.groupBy("slice").applyInArrow(slice_counts, "block long, slice long, totals binary"), "gram-counts")
         scored = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(block_scores(order), f"doc_id {kind}, log double, n long")
         scored = written(scored, "scores")
     sums = scored.groupBy("doc_id").agg(F.sum("log").alias("log"), F.sum("n").alias("n"))
