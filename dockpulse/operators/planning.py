@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions.timecols import floor_to_seconds
+from dockpulse.operators.spatial import within
 
 HOUR = 3600
 
@@ -91,11 +92,47 @@ def traffic_congestion(traffic: DataFrame) -> DataFrame:
     )
 
 
+SEVERITIES = ("minor", "serious", "fatal")
+
+
+def _word(text: Column) -> Column:
+    return F.lower(F.regexp_replace(text, r"^\s+|\s+$", ""))
+
+
+def report_fault() -> Column:
+    """Why an accident report is unusable; NULL for a usable one."""
+    return F.when(F.col("occurred_at").isNull(), "time").when(~is_position(), "position")
+
+
+def accident_history(accidents: DataFrame) -> DataFrame:
+    """Usable accident reports with their hour and area, severity as one of three words, and whether a bicycle was involved."""
+    severity = _word(F.col("severity"))
+    return accidents.filter(report_fault().isNull()).select(
+        "report_id", "occurred_at", floor_to_seconds("occurred_at", HOUR).alias("hour_start"), "lat", "lon", *area(),
+        F.when(severity.isin(*SEVERITIES), severity).alias("severity"), "parties",
+        F.coalesce(F.exists("parties", lambda p: _word(p) == "bicycle"), F.lit(False)).alias("bicycle"),
+    )
+
+
 def bicycle_collisions(accidents: DataFrame) -> DataFrame:
     """Bicycle collisions per area and UTC hour."""
-    cycling = F.exists("parties", lambda p: F.lower(F.regexp_replace(p, r"^\s+|\s+$", "")) == "bicycle")
-    hits = accidents.dropDuplicates(["report_id"]).filter(is_position() & F.col("occurred_at").isNotNull() & cycling)
-    return hits.groupBy(*area(), floor_to_seconds("occurred_at", HOUR).alias("hour_start")).agg(F.count("*").alias("bicycle_collisions"))
+    hits = accident_history(accidents.dropDuplicates(["report_id"])).filter("bicycle")
+    return hits.groupBy("cell_lat", "cell_lon", "hour_start").agg(F.count("*").alias("bicycle_collisions"))
+
+
+def collisions_near_stations(stations: DataFrame, history: DataFrame, radius_m: float) -> DataFrame:
+    """For every station with a position its bicycle collisions within ``radius_m``, the severe ones, and the nearest.
+
+    Collisions at one place are counted before they meet the stations around it.
+    """
+    severe = F.count_if(F.coalesce(F.col("severity").isin("serious", "fatal"), F.lit(False)))
+    places = history.filter("bicycle").groupBy("lat", "lon").agg(F.count("*").alias("collisions"), severe.alias("severe"))
+    placed = stations.filter(is_position()).select("station_id", "lat", "lon")
+    near = within(placed, places, radius_m).groupBy("station_id").agg(
+        F.sum("collisions").alias("bicycle_collisions"), F.sum("severe").alias("severe_collisions"), F.min("distance_m").alias("nearest_m")
+    )
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("bicycle_collisions", "severe_collisions")]
+    return placed.join(near, "station_id", "left").select("station_id", *counts, "nearest_m")
 
 
 def collision_conditions(accidents: DataFrame, traffic: DataFrame, flows: DataFrame, stations: DataFrame) -> DataFrame:

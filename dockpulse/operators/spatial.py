@@ -37,6 +37,23 @@ def _on_sphere(points: DataFrame) -> DataFrame:
     return points.withColumns({"_x": F.cos(lat) * F.cos(lon), "_y": F.cos(lat) * F.sin(lon), "_z": F.sin(lat)})
 
 
+def within(sources: DataFrame, targets: DataFrame, radius_m: float) -> DataFrame:
+    """Every source with each target at most ``radius_m`` away: their columns but the targets' position, and ``distance_m``.
+
+    Both have ``lat`` and ``lon``.  With cubes as large as the radius, all such targets lie
+    in the source's own and the surrounding cubes.
+    """
+    edge = radius_m / EARTH_RADIUS_M
+    cubes = [F.floor(F.col(axis) / edge) for axis in AXES]
+    probes = _on_sphere(sources).withColumns({f"c{i}": c for i, c in enumerate(cubes)}).drop(*AXES)
+    for i in range(3):
+        probes = probes.withColumn("_step", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))).withColumn(f"c{i}", F.col(f"c{i}") + F.col("_step")).drop("_step")
+    placed = _on_sphere(targets).withColumns({f"c{i}": c for i, c in enumerate(cubes)}).drop(*AXES)
+    pairs = probes.join(placed.withColumnsRenamed({"lat": "_lat", "lon": "_lon"}), ["c0", "c1", "c2"])
+    distance = haversine_m(F.col("lat"), F.col("lon"), F.col("_lat"), F.col("_lon"))
+    return pairs.withColumn("distance_m", distance).filter(F.col("distance_m") <= radius_m).drop("c0", "c1", "c2", "_lat", "_lon")
+
+
 def nearest(sources: DataFrame, targets: DataFrame, k: int, first_edge_m: float = FIRST_EDGE_M, exclude_same_id: bool = True) -> DataFrame:
     """The ``k`` nearest targets of every source, ranked by distance then target id.
 

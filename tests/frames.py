@@ -85,7 +85,7 @@ def diff(actual: pd.DataFrame, expected: pd.DataFrame, columns: list[str] | None
     return out
 
 
-LANDED_TABLES = ("station_messages", "status_snapshots", "info_snapshots", "legacy_average_lines")
+LANDED_TABLES = ("station_messages", "status_snapshots", "info_snapshots", "legacy_average_lines", "accident_reports")
 
 
 def duck(folder: str):

@@ -7,11 +7,13 @@ import math
 from collections import defaultdict
 from statistics import mean, median
 
-from frames import duck
+import pytest
+from frames import diff, duck
 from pyspark.sql import functions as F
 
 from dockpulse.operators import planning as plan
 from dockpulse.plans import planning, reports
+from dockpulse.plans import reference_sql_planning as ref
 
 DAY = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
 
@@ -51,3 +53,26 @@ def test_laws_over_the_landed_tables(spark, small_dir):
     needs = reports.rebalancing_needs_by_region(spark, small_dir).select(F.sum(F.least("surplus", "deficit"))).first()[0]
     assert planning.rebalancing_moves(spark, small_dir).agg(F.coalesce(F.sum("bikes"), F.lit(0))).first()[0] == needs
     assert planning.station_daily_profile(spark, small_dir).filter("days < 1 or hour_of_day not between 0 and 23").count() == 0
+
+
+@pytest.mark.parametrize("folder_fixture", ["mid_dir", "odd_dir"])
+def test_accidents_match_reference_sql(spark, request, folder_fixture, tmp_path):
+    folder = request.getfixturevalue(folder_fixture)
+    history = duck(folder).execute(ref.ACCIDENT_HISTORY).df()
+    assert diff(planning.load_accident_history(spark, folder).toPandas(), history) == []
+    near = duck(folder).execute(ref.COLLISIONS_NEAR_STATIONS).df()
+    assert near.bicycle_collisions.sum() > 0
+    assert diff(planning.collisions_near_stations(spark, folder).toPandas(), near, tol=1e-6) == []
+    for _ in range(2):  # the second run adds nothing
+        table = planning.load_accidents_job(spark, folder, f"{tmp_path}/history", f"{tmp_path}/rejects")
+    assert table.count() == len(history)
+    assert table.count() + spark.read.parquet(f"{tmp_path}/rejects").count() == spark.read.parquet(f"{folder}/accident_reports.parquet").count()
+
+
+def test_collisions_across_the_date_line_and_at_the_pole(spark):
+    """Made-up places: both stations have one collision just beyond a border of longitudes."""
+    stations = spark.createDataFrame([(1, 0.0, 179.9999), (2, 89.9999, 10.0), (3, 10.0, 10.0), (4, None, 1.0)], "station_id long, lat double, lon double")
+    hits = [(0.0, -179.9999, "fatal", True), (89.9999, -170.0, None, True), (10.0, 10.0, "minor", False), (10.003, 10.0, "minor", True)]
+    history = spark.createDataFrame(hits, "lat double, lon double, severity string, bicycle boolean")
+    found = {r.station_id: (r.bicycle_collisions, r.severe_collisions) for r in plan.collisions_near_stations(stations, history, 250.0).collect()}
+    assert found == {1: (1, 1), 2: (1, 0), 3: (0, 0)}
