@@ -37,7 +37,7 @@ def family_of(language: str) -> str:
 def letter_profile(text: str | None) -> np.ndarray | None:
     """Unit vector of hashed 1- to 3-letter sequences of a text; ``None`` without letters."""
     words = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    if not words:
+    if not any(map(str.isalpha, words)):  # fractions and raised digits are no letters
         return None
     codes = np.frombuffer(f"  {words}  ".encode("utf-32-le"), dtype=np.uint32)
     two = codes[1:] * np.uint32(0x9E3779B1) + codes[:-1] * np.uint32(0x85EBCA6B)

@@ -204,7 +204,7 @@ def test_languages_of_held_out_documents(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     found = language.document_languages(spark, mid_dir).join(docs.select("doc_id", "lang"), "doc_id").filter("held_out").toPandas()
     assert (found.lang == found.lang_pred).mean() > 0.97
-    nothing = spark.createDataFrame([(1, None, "en"), (2, "12 !", "en")], "doc_id long, text string, lang string")
+    nothing = spark.createDataFrame([(1, None, "en"), (2, "12 !", "en"), (3, "½ ²", "en")], "doc_id long, text string, lang string")
     assert {r.lang_pred for r in language.identify_languages(nothing, docs).collect()} == {"und"}
 
 
