@@ -63,28 +63,21 @@ def with_neighbor(
     return out
 
 
-def carry_forward(
-    df: DataFrame,
-    value: str,
-    out: str,
-    key: str = "station_id",
-    order: tuple[str, ...] = ORDER,
-    slice_seconds: int = 1,
-    time_col: str = "publish_time",
-) -> DataFrame:
-    """Add ``out``: the last non-NULL ``value`` at or before each row of the key, in ``order``."""
-    sliced = add_slice(df, time_col, slice_seconds)
-    w_in = Window.partitionBy(key, "_slice").orderBy(*[F.col(c) for c in order]).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+def _changes(flagged: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``_flag`` differs from the one before (or that have none), with their number ``_n`` of ``_total`` rows of the key."""
+    sliced = add_slice(flagged)
+    order = Window.partitionBy(key, "_slice").orderBy(*ORDER)
+    inner = sliced.withColumns({"_at": F.row_number().over(order), "_before": F.lag("_flag").over(order)})
+    slices = sliced.groupBy(key, "_slice").agg(F.count("*").alias("_rows"), F.max(_order_struct(ORDER, ["_flag"]))["_flag"].alias("_last"))
+    whole = Window.partitionBy(key)
+    earlier = whole.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select(
+        key, "_slice", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_skipped"),
+        F.lag("_last").over(whole.orderBy("_slice")).alias("_cross"), F.sum("_rows").over(whole).alias("_total"),
     )
-    inner = sliced.withColumn("_in", F.last(value, ignorenulls=True).over(w_in))
-    carried = _order_struct(order, [value])
-    last_set = F.max(F.when(F.col(value).isNotNull(), carried))
-    edges = sliced.groupBy(key, "_slice").agg(last_set[value].alias("_last"))
-    w_sl = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    edges = edges.select(key, "_slice", F.last("_last", ignorenulls=True).over(w_sl).alias("_cross"))
-    joined = inner.join(edges, [key, "_slice"], "left")
-    return joined.select(*[F.col(c) for c in df.columns], F.coalesce("_in", "_cross").alias(out))
+    rows = inner.join(slices, [key, "_slice"])
+    changed = ~F.col("_flag").eqNullSafe(F.coalesce("_before", "_cross"))
+    return rows.filter(changed).select(*flagged.columns, (F.col("_skipped") + F.col("_at")).alias("_n"), "_total")
 
 
 def state_intervals(readings: DataFrame, condition: Column, key: str = "station_id") -> DataFrame:
@@ -94,34 +87,19 @@ def state_intervals(readings: DataFrame, condition: Column, key: str = "station_
     reading did not (or there is none) and ends at the next reading where it
     does not hold; ``ended_at`` is NULL while it is still open.  ``readings``
     counts the readings from the start up to, not including, the end.
+
+    Readings are numbered per key; only those where the condition changes are kept,
+    and an interval's length is the difference of two numbers.
     """
-    flagged = readings.select(key, *ORDER, F.coalesce(condition, F.lit(False)).alias("_flag"))
-    nb = with_neighbor(flagged, ["_flag"], key=key)
-    change = nb.filter(~F.col("prev_exists") | (F.col("_flag") != F.col("prev__flag")))
-    # Each reading belongs to the run opened by the latest change point at or before it.
-    marked = nb.withColumn(
-        "_run",
-        F.when(~F.col("prev_exists") | (F.col("_flag") != F.col("prev__flag")), F.struct(*[F.col(c) for c in ORDER])),
-    ).drop("prev__flag", "prev_exists")
-    runs = carry_forward(marked, "_run", "_run_start", key=key)
-    sizes = runs.filter("_flag").groupBy(key, "_run_start").agg(F.count(F.lit(1)).alias("readings"))
-    # The end of a run is the next change point, found on the (smaller) change-point rows.
-    ends = with_neighbor(change.select(key, *ORDER, "_flag"), ["publish_time"], key=key, direction="next", prefix="next_")
-    starts = ends.filter("_flag").select(
+    changes = _changes(readings.select(key, *ORDER, F.coalesce(condition, F.lit(False)).alias("_flag")), key)
+    runs = with_neighbor(changes, ["publish_time", "_n"], key=key, direction="next", prefix="next_").filter("_flag")
+    ended = F.col("next_publish_time")
+    return runs.select(
         key,
-        F.struct(*[F.col(c) for c in ORDER]).alias("_run_start"),
         F.col("publish_time").alias("started_at"),
-        F.col("next_publish_time").alias("ended_at"),
-    )
-    out = starts.join(sizes, [key, "_run_start"], "left")
-    return out.select(
-        key,
-        "started_at",
-        "ended_at",
-        F.coalesce("readings", F.lit(0)).cast("bigint").alias("readings"),
-        (
-            (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(1_000_000.0)
-        ).alias("duration_seconds"),
+        ended.alias("ended_at"),
+        (F.coalesce("next__n", F.col("_total") + 1) - F.col("_n")).alias("readings"),
+        ((F.unix_micros(ended) - F.unix_micros("publish_time")) / F.lit(1_000_000.0)).alias("duration_seconds"),
     )
 
 

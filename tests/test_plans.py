@@ -33,6 +33,14 @@ def test_cogroup_spreads_readings_once(spark, mid_dir):
     assert plan.count("FileScan") == 1 and plan.count("Expand") == 1
 
 
+def test_intervals_keep_change_points_only(spark, mid_dir):
+    from dockpulse.operators.sequential import state_intervals
+
+    readings = msg.valid_readings(spark.read.parquet(f"{mid_dir}/station_messages.parquet")).checkpoint()
+    plan = _plan(state_intervals(readings, F.col("available_bikes") <= 0))
+    assert plan.count("Join") <= 3 and plan.count("Exchange") <= 12
+
+
 def test_minute_report_reads_only_needed_columns(spark, mid_dir):
     messages = spark.read.parquet(f"{mid_dir}/station_messages.parquet")
     df = ss.station_minute_averages(msg.valid_readings(messages))

@@ -25,7 +25,7 @@ def _rows(seed: int = 3):
     return rows
 
 
-def test_neighbors_and_carry_forward_match_ordered_scan(spark):
+def test_neighbors_match_ordered_scan(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "station_id string, message_id long, publish_time timestamp, available_bikes int")
     pdf = pd.DataFrame(rows, columns=["station_id", "message_id", "publish_time", "available_bikes"])
@@ -34,11 +34,9 @@ def test_neighbors_and_carry_forward_match_ordered_scan(spark):
     pdf["prev"] = g.available_bikes.shift(1)
     pdf["prev_exists"] = g.cumcount() > 0
     pdf["next_time"] = g.publish_time.shift(-1)
-    pdf["carried"] = g.available_bikes.ffill()
 
     prev = seq.with_neighbor(df, ["available_bikes"]).toPandas().set_index("message_id").sort_index()
     nxt = seq.with_neighbor(df, ["publish_time"], direction="next", prefix="next_").toPandas().set_index("message_id").sort_index()
-    car = seq.carry_forward(df, "available_bikes", "carried").toPandas().set_index("message_id").sort_index()
     want = pdf.set_index("message_id").sort_index()
 
     assert (prev.prev_exists == want.prev_exists).all()
@@ -47,5 +45,3 @@ def test_neighbors_and_carry_forward_match_ordered_scan(spark):
     got_next = pd.to_datetime(nxt.next_publish_time, utc=True)
     want_next = pd.to_datetime(want.next_time, utc=True)
     assert ((got_next == want_next) | (got_next.isna() & want_next.isna())).all()
-    same_car = (car.carried == want.carried) | (car.carried.isna() & want.carried.isna())
-    assert same_car.all()
