@@ -9,7 +9,8 @@ one piece more than its edits has at least one piece that occurs unchanged; an
 Aho-Corasick automaton finds every such piece in one pass over a document, and Myers'
 bit-parallel edit distance checks the text around it.
 
-Case and white space never count as edits.  The benchmark is the query set: it is
+Case and white space never count as edits.  An item shorter than a passage must match
+whole words, so that "no" is not found in "nothing".  The benchmark is the query set: it is
 taken in blocks of bounded size, each searched in all documents.
 """
 
@@ -41,8 +42,8 @@ def normalised(text: str | None) -> str:
 class Passage:
     """A benchmark passage with its edit budget and the bit masks of its characters."""
 
-    def __init__(self, item, text: str):
-        self.item, self.text = item, text
+    def __init__(self, item, text: str, whole_words: bool = False):
+        self.item, self.text, self.whole_words = item, text, whole_words
         self.budget = len(text) // CHARS_PER_EDIT
         self.masks: dict[str, int] = defaultdict(int)
         for i, c in enumerate(text):
@@ -55,6 +56,16 @@ class Passage:
             start = size * i // n
             yield start, self.text[start : size * (i + 1) // n]
 
+    def window(self, text: str, start: int) -> str:
+        """The part of ``text`` that the passage can cover if it begins at about ``start``."""
+        begin, end = max(0, start - self.budget), min(len(text), start + len(self.text) + self.budget)
+        if self.whole_words:
+            while 0 < begin < end and text[begin - 1].isalnum() and text[begin].isalnum():
+                begin += 1
+            while begin < end < len(text) and text[end - 1].isalnum() and text[end].isalnum():
+                end -= 1
+        return text[begin:end]
+
     def edits_in(self, window: str, limit: int | None = None) -> int:
         """Least edit distance between the passage and any part of ``window`` (Myers).
 
@@ -91,7 +102,7 @@ def passages(items: list[tuple]) -> list[Passage]:
         n = max(1, size // PASSAGE_CHARS)
         spans = {(size * i // n, size * (i + 1) // n) for i in range(n)}
         spans |= {(start, start + PASSAGE_CHARS) for start in range(0, size - PASSAGE_CHARS + 1, PASSAGE_STEP)}
-        found += [Passage(item, text[start:end]) for start, end in sorted(spans) if end]
+        found += [Passage(item, text[start:end], size < PASSAGE_CHARS) for start, end in sorted(spans) if end]
     return found
 
 
@@ -110,20 +121,20 @@ class Searcher:
 
     def find(self, text: str | None) -> dict:
         """Per matched item: the number of its passages found and the fewest edits of one."""
-        text, found, edits = normalised(text), set(), {}
         if not len(self.pieces):
             return {}
+        text, fewest, edits = normalised(text), {}, {}
         for end, (length, where) in self.pieces.iter(text):
             for passage, offset in where:
-                if passage in found:
+                limit = fewest.get(passage, passage.budget + 1) - 1
+                if limit < 0:
                     continue
-                start = end + 1 - length - offset
-                window = text[max(0, start - passage.budget) : start + len(passage.text) + passage.budget]
-                distance = passage.edits_in(window, passage.budget)
-                if distance <= passage.budget:
-                    found.add(passage)
-                    count, fewest = edits.get(passage.item, (0, distance))
-                    edits[passage.item] = (count + 1, min(fewest, distance))
+                distance = passage.edits_in(passage.window(text, end + 1 - length - offset), limit)
+                if distance <= limit:
+                    fewest[passage] = distance
+        for passage, distance in fewest.items():
+            count, least = edits.get(passage.item, (0, distance))
+            edits[passage.item] = (count + 1, min(least, distance))
         return edits
 
 

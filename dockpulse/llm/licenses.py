@@ -33,7 +33,7 @@ NOTICES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("mit", "released under the mit license"),
     ("apache", "licensed under the apache license version 2 0"),
-    ("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
+    ("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at http www apache org licenses license 2 0"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
     ("gpl", "this work is licensed under the gnu general public license version 3"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
@@ -43,7 +43,7 @@ NOTICES = [
 NOTICE_SHARE = 0.8
 # Words that tell a label's licence from others with like notices; one of them must be there.
 NAMING = {
-    "mit": ["mit"],
+    "mit": ["mit", "associated documentation"],
     "apache": ["apache"],
     "gpl": ["gnu", "gpl", "general public"],
     "cc-by-nc": ["nc", "noncommercial", "non commercial"],

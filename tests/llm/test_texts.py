@@ -151,6 +151,39 @@ def test_every_quote_longer_than_a_passage_and_a_step_is_found():
         assert 7 in find(f"before {item[start : start + size]} after"), start
 
 
+def test_short_items_match_whole_words():
+    find = decontaminate.Searcher([(1, "Paris"), (2, "no"), (3, "the capital of France")]).find
+    assert find("a comparison of nothing with notes") == {}
+    assert set(find("Is it Paris? No.")) == {1, 2}
+    assert find("(the capitol of france)") == {3: (1, 1)}
+
+
+def test_edits_are_the_fewest_of_all_copies():
+    item = sentence(79, 9)[:80]
+    find = decontaminate.Searcher([(7, item)]).find
+    edited = item[:30] + "~" + item[31:]
+    assert [find(text)[7][1] for text in (edited, f"{edited} and {item}", f"{item} and {edited}")] == [1, 0, 0]
+
+
+def test_search_matches_comparison_with_every_place():
+    rng = random.Random(8)
+    items = [(i, " ".join("".join(rng.choice("abcd") for _ in range(6)) for _ in range(20))) for i in range(6)]
+    find = decontaminate.Searcher(items).find
+    for _ in range(60):
+        _, item = rng.choice(items)
+        quote = list(item[rng.randrange(40) :][: rng.randrange(60, 140)])
+        for _ in range(rng.randrange(12)):
+            quote[rng.randrange(len(quote))] = rng.choice("abcd")
+        text = decontaminate.normalised(f"{sentence(rng.randrange(99), 8)} {''.join(quote)} {sentence(rng.randrange(99), 8)}")
+        expected = {}
+        for passage in decontaminate.passages(items):
+            distance = edit_distance_inside(passage.text, text)
+            if distance <= passage.budget:
+                count, fewest = expected.get(passage.item, (0, distance))
+                expected[passage.item] = (count + 1, min(fewest, distance))
+        assert find(text) == expected
+
+
 def test_license_names_and_notices(spark):
     texts = ["The MIT license, the mit\nLICENSE. license mit", "Released under an MIT license", "permission is granted free of charge to any person obtaining copy of this software and associated documentation files", None, "mit"]
     rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
@@ -167,6 +200,10 @@ def test_license_names_and_notices(spark):
     ("Licensed under a Creative Commons Attribution 4.0 International License", ""),
     ("This program is free software: you can redistribute it and/or modify it under the terms of the Mozilla Public License", ""),
     ("Released under the MIT", "mit"),
+    ("You may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/", ""),
+    ("You may not use this file except in compliance with the License. You can obtain a copy of the license at usr/src/OPENSOLARIS.LICENSE", ""),
+    ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license", ""),
+    ("You may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0", "apache"),
     ("Licensed under CC BY-NC-SA 4.0", "cc-by-nc"),
     ("Licensed under a Creative Commons Attribution-Non-Commercial 4.0 International License", "cc-by-nc"),
     ("This program is free software: you can redistribute it and/or modify it under the terms of the GPL", "gpl"),
@@ -188,16 +225,21 @@ def test_toxicity_on_held_out_labels(spark, mid_dir):
 
 def test_nearest_examples_match_all_comparisons():
     rng = np.random.default_rng(0)
-    terms, rarity = [f"t{i}" for i in range(12)], np.ones(12)
-    examples = [({int(i): int(rng.integers(1, 4)) for i in rng.choice(12, 3, replace=False)}, int(rng.integers(20, 200)), int(rng.integers(0, 2))) for _ in range(900)]
-    index = toxicity.ExampleIndex(terms, rarity, examples)
-    for counts, words, _ in examples[:40]:
-        at, weights = index.vector(counts, words)
-        near = np.sort(weights.astype(np.float32) @ index.weights[at, : len(index.copies)])[::-1]
-        whole = toxicity.ExampleIndex(terms, rarity, examples)
-        whole.block_max = np.full_like(index.block_max, 9.0)  # no block can be skipped
-        assert index.score(counts, words) == pytest.approx(whole.score(counts, words), abs=1e-6)
-        assert near[0] == pytest.approx(1, abs=1e-5)
+    weights = rng.uniform(0.1, 3, 60)
+    examples = [(n, {int(i): int(rng.integers(1, 4)) for i in rng.choice(60, rng.integers(0, 6), replace=False)}, int(rng.integers(1, 400)), int(rng.integers(0, 2))) for n in range(1500)]
+    examples += [(n + 1500, *e[1:]) for n, e in enumerate(examples[:100])]  # copies
+    index = toxicity.ExampleIndex([f"t{i}" for i in range(60)], weights, examples)
+    dense = np.zeros((len(examples), 61))
+    for row, (_, counts, words, _) in enumerate(examples):
+        at, values, dense[row, 60] = index.vector(counts, words)
+        dense[row, at] = values
+    for row, (_, counts, words, _) in enumerate(examples[:60]):
+        cosines = dense @ dense[row]
+        near, found = index.nearest(*index.vector(counts, words))
+        assert np.repeat(found, index.copies[near].astype(int))[: toxicity.NEIGHBOURS] == pytest.approx(np.sort(cosines)[::-1][: toxicity.NEIGHBOURS], abs=1e-5)
+        score, evidence = index.score(counts, words)
+        assert 0 <= score <= 1 and len(evidence) == min(len(near), toxicity.EVIDENCE)
+        assert all(likeness == pytest.approx(cosines[example], abs=1e-5) for example, likeness, _ in evidence)
 
 
 def test_languages_of_held_out_documents(spark, mid_dir):
@@ -268,7 +310,8 @@ def test_odd_rows_and_empty_tables(spark, odd, mid_dir):
         assert docs.select(fingerprints.sketch("text")).count() == rows
         assert docs.select(token_counts.token_count(spark, token_counts.model_path(), "text")).count() == rows
         assert licenses.scan_licenses(docs).count() == rows
-        assert toxicity.score_toxicity(docs, labels).count() == rows
+        assert len(toxicity.score_toxicity(docs, labels).collect()) == rows
+        assert decontaminate.drop_contaminated(docs, docs.selectExpr("doc_id item_id", "text")).columns == docs.columns
         assert language.identify_languages(docs, docs).count() == rows
         assert backoff.backoff_scores(docs).count() == max(0, rows - 1)
         assert byte_bpe.encode_documents(docs, path).count() == rows
