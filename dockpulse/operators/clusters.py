@@ -20,7 +20,7 @@ from dockpulse.session import checkpoint_root
 
 def fill_profiles(readings: DataFrame, start: dt.datetime, minutes: int) -> DataFrame:
     """One row per station with a mean fill for each of ``minutes`` minutes from ``start``; others left out."""
-    denom = F.col("available_bikes") + F.col("available_docks")
+    denom = F.col("available_bikes").cast("bigint") + F.col("available_docks")
     r = readings.filter(denom > 0).select(
         "station_id", minute_start("publish_time").alias("_m"), (F.col("available_bikes") / denom).alias("_fill")
     )

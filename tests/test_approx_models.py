@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 
@@ -61,6 +63,13 @@ def test_kmeans_matches_lloyd(spark, mid_dir):
     assert np.allclose(got.loc[p.station_id, "distance"].to_numpy(), dist)
 
 
+def test_fill_of_the_greatest_counts(spark):
+    # Made-up reading with as many docks as an integer holds.
+    at = dt.datetime(2026, 6, 1, 7, 30, 5, tzinfo=dt.timezone.utc)
+    readings = spark.createDataFrame([("A", at, 2**31 - 1, 2**31 - 1)], "station_id string, publish_time timestamp, available_bikes int, available_docks int")
+    assert clusters.fill_profiles(readings, at.replace(second=0), 1).first().f0 == 0.5
+
+
 def _truth(spark, folder):
     v = readings.valid_readings(spark, folder).toPandas()
     v["publish_time"] = pd.to_datetime(v.publish_time, utc=True)
