@@ -130,7 +130,7 @@ def bike_flow_estimate(readings: DataFrame) -> DataFrame:
     """Bikes taken from and returned to each station per minute, from consecutive readings."""
     r = readings.select("station_id", "publish_time", "message_id", "available_bikes")
     nb = seq.with_neighbor(r, ["available_bikes"])
-    change = (F.col("available_bikes") - F.col("prev_available_bikes")).cast("bigint")
+    change = F.col("available_bikes").cast("bigint") - F.col("prev_available_bikes")
     moves = nb.filter("prev_exists").select("station_id", minute_start("publish_time").alias("minute_start"), change.alias("_c"))
     out = moves.groupBy("station_id", "minute_start").agg(
         F.coalesce(F.sum(F.when(F.col("_c") < 0, -F.col("_c"))), F.lit(0)).cast("bigint").alias("taken"),
@@ -140,6 +140,10 @@ def bike_flow_estimate(readings: DataFrame) -> DataFrame:
 
 
 def status_change_events(readings: DataFrame) -> DataFrame:
+    """Readings whose counts or renting state differ from the station's previous one, with the differences.
+
+    A difference is null for a station's first reading, and where it does not fit an integer.
+    """
     watched = [*COUNT_FIELDS, "rent_status"]
     r = readings.select("station_id", "message_id", "publish_time", *watched)
     nb = seq.with_neighbor(r, watched)
@@ -148,8 +152,8 @@ def status_change_events(readings: DataFrame) -> DataFrame:
         changed = changed | ~F.col(c).eqNullSafe(F.col(f"prev_{c}"))
     return nb.filter(changed).select(
         "station_id", "message_id", "publish_time", *watched,
-        (F.col("available_bikes") - F.col("prev_available_bikes")).alias("delta_available_bikes"),
-        (F.col("available_docks") - F.col("prev_available_docks")).alias("delta_available_docks"),
+        F.try_subtract("available_bikes", "prev_available_bikes").alias("delta_available_bikes"),
+        F.try_subtract("available_docks", "prev_available_docks").alias("delta_available_docks"),
     )
 
 
@@ -256,7 +260,7 @@ def bikes_in_use_estimate(readings: DataFrame, stations: DataFrame) -> DataFrame
     """
     listed = stations.select(F.col("station_id").cast("string").alias("station_id"), "capacity")
     known = readings.join(listed, "station_id", "left").filter((total_count() != 0) | (F.col("capacity") == 0))
-    docked = F.least(F.col("available_bikes") + F.col("disabled_bikes"), F.when(F.col("capacity") > 0, F.col("capacity")))
+    docked = F.least(F.col("available_bikes").cast("bigint") + F.col("disabled_bikes"), F.when(F.col("capacity") > 0, F.col("capacity")))
     changes = _network_changes(known, {"docked_bikes": docked})
     sums = {"stations_reporting": F.col("new_stations"), "docked_bikes": F.col("docked_bikes_change"), "_left": -F.col("docked_bikes_moved")}
     totals = seq.running_over_time(changes, sums, "sum", "second_start").select("second_start", *sums)

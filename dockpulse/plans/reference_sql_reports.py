@@ -99,7 +99,8 @@ FROM ordered WHERE rn > 1 GROUP BY 1, 2
 
 STATUS_CHANGE_EVENTS = _D + _ORDERED + """
 SELECT station_id, message_id, publish_time, available_bikes, disabled_bikes, available_docks, disabled_docks, rent_status,
-  available_bikes - prev_bikes AS delta_available_bikes, available_docks - prev_docks AS delta_available_docks
+  TRY_CAST(CAST(available_bikes AS BIGINT) - prev_bikes AS INTEGER) AS delta_available_bikes,
+  TRY_CAST(CAST(available_docks AS BIGINT) - prev_docks AS INTEGER) AS delta_available_docks
 FROM ordered
 WHERE rn = 1 OR available_bikes IS DISTINCT FROM prev_bikes OR disabled_bikes IS DISTINCT FROM prev_dbikes
   OR available_docks IS DISTINCT FROM prev_docks OR disabled_docks IS DISTINCT FROM prev_ddocks
