@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import json
 import os
+import shutil
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -161,3 +162,17 @@ def test_corrections_turn_emitted_averages_into_a_backfill(spark, mid_dir, tmp_p
     for _ in range(2):
         table = maintenance.corrected_averages_job(spark, mid_dir, emitted, str(tmp_path / "table"))
         assert diff(table.toPandas(), backfill.toPandas()) == []
+
+
+def test_a_message_is_remembered_once_whatever_its_windows(spark, tmp_path):
+    """Two made-up files, the second landed twice: its messages count once, and take one row of state each."""
+    src, table, text, ckpt = (str(tmp_path / p) for p in ("log", "table", "text", "ckpt"))
+    _land(spark, src, [("A", 500 + i, 10) for i in range(200)], 1)
+    _land(spark, src, [("A", 800 + i, 20) for i in range(100)], 2)
+    again = shutil.copy(f"{src}/part-002.parquet", f"{src}/part-003.parquet")
+    os.utime(again, (1_700_000_003, 1_700_000_003))
+    _land(spark, src, [("Z", 60_000, 0)], 4)
+    progress = jobs.station_window_averages_job(spark, src, table, text, ckpt, end_marker_station="Z", max_bytes_per_trigger=1)
+    assert 300 <= max(p["state_rows"] for p in progress) < 330
+    means = {round(r.available_bikes, 9) for r in writers.read_table(spark, table).collect()}
+    assert means == {round(4000 / 300, 9)}
