@@ -176,3 +176,24 @@ def test_a_message_is_remembered_once_whatever_its_windows(spark, tmp_path):
     assert 300 <= max(p["state_rows"] for p in progress) < 330
     means = {round(r.available_bikes, 9) for r in writers.read_table(spark, table).collect()}
     assert means == {round(4000 / 300, 9)}
+
+
+def _land_readings(spark, folder: str, n: int, *files: list[tuple]) -> None:
+    """Files that land together: made-up readings as (message id, station, bikes, landing second)."""
+    for i, rows in enumerate(files):
+        data = [(m, _message(s, c), T0, T0 + dt.timedelta(seconds=at)) for m, s, c, at in rows]
+        df = spark.createDataFrame(data, "message_id long, value string, publish_time timestamp, landed_at timestamp")
+        df.coalesce(1).write.parquet(f"{folder}-staging-{n}-{i}")
+        os.makedirs(folder, exist_ok=True)
+        os.replace(glob.glob(f"{folder}-staging-{n}-{i}/*.parquet")[0], f"{folder}/part-{n}-{i}.parquet")
+        os.utime(f"{folder}/part-{n}-{i}.parquet", (1_700_000_000 + n, 1_700_000_000 + n))
+
+
+def test_first_of_the_copies_in_one_batch_counts(spark, tmp_path):
+    src, out, ckpt = (str(tmp_path / p) for p in ("log", "out", "ckpt"))
+    again = [(m, "A", m, 100 + m) for m in range(50)]
+    _land_readings(spark, src, 1, again, [(m, s, c, at - 100) for m, s, c, at in again], again)
+    once = jobs.deduplicated_stream(jobs.read_message_stream(spark, src))
+    jobs.run_to_completion(once.writeStream.format("parquet").option("path", out), ckpt, spark, jobs.STATE_ON_DISK)
+    got = spark.read.parquet(out).select("message_id", F.unix_seconds("landed_at") - int(T0.timestamp())).collect()
+    assert sorted(map(tuple, got)) == [(m, m) for m in range(50)]
