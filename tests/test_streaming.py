@@ -197,3 +197,18 @@ def test_first_of_the_copies_in_one_batch_counts(spark, tmp_path):
     jobs.run_to_completion(once.writeStream.format("parquet").option("path", out), ckpt, spark, jobs.STATE_ON_DISK)
     got = spark.read.parquet(out).select("message_id", F.unix_seconds("landed_at") - int(T0.timestamp())).collect()
     assert sorted(map(tuple, got)) == [(m, m) for m in range(50)]
+
+
+def test_station_averages_and_alerts_go_on_from_batch_to_batch(spark, tmp_path):
+    src = str(tmp_path / "log")
+    ewma = lambda: jobs.station_ewma_job(jobs.read_message_stream(spark, src, 1), str(tmp_path / "ewma"), str(tmp_path / "ckpt1"))
+    alerts = lambda: jobs.empty_alert_job(jobs.read_message_stream(spark, src, 1), *(str(tmp_path / p) for p in ("alerts", "state", "ckpt2")))
+    _land_readings(spark, src, 1, [(3, "A", 0, 3), (1, "A", 5, 1), (2, "B", 2, 2)])
+    _land_readings(spark, src, 2, [(4, "B", 0, 4), (1, "A", 5, 5), (5, "A", 0, 6)])
+    for _ in range(2):  # the second run finds nothing new
+        assert {r.station_id: (round(r.ewma_available_bikes, 9), r.readings) for r in ewma().collect()} == {"A": (3.2, 3), "B": (1.6, 2)}
+        assert sorted((r.message_id, r.previous_available_bikes) for r in alerts().collect()) == [(3, 5), (4, 2)]
+    _land_readings(spark, src, 3, [(7, "A", 0, 8), (6, "A", 10, 7)])
+    found = {r.station_id: (round(r.ewma_available_bikes, 9), r.readings, r.last_landed_at.second) for r in ewma().collect()}
+    assert found == {"A": (3.648, 5, 8), "B": (1.6, 2, 4)}
+    assert sorted((r.message_id, r.previous_available_bikes) for r in alerts().collect()) == [(3, 5), (4, 2), (7, 10)]
