@@ -18,7 +18,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions.timecols import second_start
@@ -31,17 +31,19 @@ FEATURES = [
 
 
 def second_grid(readings: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    """Per station and whole second up to the cutoff, the latest reading before the end of the second."""
+    """Per station and whole second up to the cutoff, the latest reading before the end of the second.
+
+    A second's reading is repeated until the station's next one, so the readings are
+    computed once and not joined with a list of seconds.
+    """
     before = readings.filter(F.col("publish_time") < F.lit(cutoff))
     per_sec = before.groupBy("station_id", second_start("publish_time").alias("second")).agg(
         F.max(F.struct("publish_time", "message_id", "available_bikes", "available_docks")).alias("_b")
     )
-    last_sec = F.lit(cutoff) - F.expr("INTERVAL 1 SECOND")
-    bounds = per_sec.groupBy("station_id").agg(F.min("second").alias("_a"))
-    grid = bounds.select("station_id", F.explode(F.sequence("_a", last_sec, F.expr("INTERVAL 1 SECOND"))).alias("second"))
-    g = grid.join(per_sec, ["station_id", "second"], "left")
-    w = Window.partitionBy("station_id").orderBy("second").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return g.select("station_id", "second", F.last("_b", ignorenulls=True).over(w).alias("_r"))
+    one = F.expr("INTERVAL 1 SECOND")
+    following = F.lead("second").over(Window.partitionBy("station_id").orderBy("second"))
+    held = per_sec.select("station_id", "second", "_b", (F.coalesce(following, F.lit(cutoff)) - one).alias("_until"))
+    return held.select("station_id", F.explode(F.sequence("second", "_until", one)).alias("second"), F.col("_b").alias("_r"))
 
 
 def features(grid: DataFrame) -> DataFrame:
@@ -77,13 +79,27 @@ def features(grid: DataFrame) -> DataFrame:
     )
 
 
-def training_rows(feats: DataFrame, anchor_every_seconds: int = 10) -> DataFrame:
+def _trains(anchor_every_seconds: int = 10) -> Column:
     anchors = (F.unix_seconds("second") % anchor_every_seconds) == 0
-    return feats.filter(anchors & F.col("label_bikes").isNotNull() & F.col("bikes_now").isNotNull())
+    return anchors & F.col("label_bikes").isNotNull() & F.col("bikes_now").isNotNull()
+
+
+def _scores(cutoff: dt.datetime) -> Column:
+    return (F.col("second") == F.lit(cutoff) - F.expr("INTERVAL 1 SECOND")) & F.col("bikes_now").isNotNull()
+
+
+def training_rows(feats: DataFrame, anchor_every_seconds: int = 10) -> DataFrame:
+    return feats.filter(_trains(anchor_every_seconds))
 
 
 def scoring_rows(feats: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    return feats.filter(F.col("second") == F.lit(cutoff) - F.expr("INTERVAL 1 SECOND")).filter(F.col("bikes_now").isNotNull())
+    return feats.filter(_scores(cutoff))
+
+
+def model_rows(readings: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """Features of the seconds that a model is trained on or scores, computed once and kept."""
+    checkpoint_root(readings.sparkSession)
+    return features(second_grid(readings, cutoff)).filter(_trains() | _scores(cutoff)).checkpoint(eager=True)
 
 
 def fit_forecast(train: DataFrame):
@@ -100,8 +116,7 @@ def fit_empty_risk(train: DataFrame):
 
 
 def forecast_available_bikes(readings: DataFrame, cutoff: dt.datetime, model_path: str | None = None) -> DataFrame:
-    checkpoint_root(readings.sparkSession)
-    feats = features(second_grid(readings, cutoff)).checkpoint(eager=True)
+    feats = model_rows(readings, cutoff)
     model = fit_forecast(training_rows(feats))
     if model_path:
         model.write().overwrite().save(model_path)
@@ -110,8 +125,7 @@ def forecast_available_bikes(readings: DataFrame, cutoff: dt.datetime, model_pat
 
 
 def empty_risk(readings: DataFrame, cutoff: dt.datetime, model_path: str | None = None) -> DataFrame:
-    checkpoint_root(readings.sparkSession)
-    feats = features(second_grid(readings, cutoff)).checkpoint(eager=True)
+    feats = model_rows(readings, cutoff)
     model = fit_empty_risk(training_rows(feats))
     if model_path:
         model.write().overwrite().save(model_path)

@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 
-from dockpulse.operators import clusters
+from dockpulse.operators import clusters, forecast
 from dockpulse.plans import models, readings, reports
 
 
@@ -70,6 +70,19 @@ def test_fill_of_the_greatest_counts(spark):
     assert clusters.fill_profiles(readings, at.replace(second=0), 1).first().f0 == 0.5
 
 
+def test_second_grid_carries_readings_forward_and_reads_them_once(spark, tmp_path):
+    # Made-up readings: two in one second, a gap, and one after the cutoff.
+    start = dt.datetime(2026, 6, 1, 7, 30, tzinfo=dt.timezone.utc)
+    rows = [(1, "A", 0.2, 5), (2, "A", 0.7, 6), (3, "A", 3.0, 7), (4, "B", 4.5, 1), (5, "A", 6.0, 9)]
+    data = [(i, s, start + dt.timedelta(seconds=at), bikes, 3) for i, s, at, bikes in rows]
+    schema = "message_id long, station_id string, publish_time timestamp, available_bikes int, available_docks int"
+    spark.createDataFrame(data, schema).write.parquet(f"{tmp_path}/readings")
+    grid = forecast.second_grid(spark.read.parquet(f"{tmp_path}/readings"), start + dt.timedelta(seconds=6))
+    assert grid._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    got = sorted((r.station_id, r.second.second, r._r.available_bikes) for r in grid.collect())
+    assert got == [("A", 0, 6), ("A", 1, 6), ("A", 2, 6), ("A", 3, 7), ("A", 4, 7), ("A", 5, 7), ("B", 4, 1), ("B", 5, 1)]
+
+
 def _truth(spark, folder):
     v = readings.valid_readings(spark, folder).toPandas()
     v["publish_time"] = pd.to_datetime(v.publish_time, utc=True)
