@@ -21,7 +21,14 @@ def reject_invalid_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valid_readings(spark: SparkSession, folder: str, with_landed_at: bool = False) -> DataFrame:
-    return msg.valid_readings(tables.station_messages(spark, folder), with_landed_at=with_landed_at)
+    """Valid readings of the message log, in partitions of bounded size.
+
+    The task that drops a message's copies also spreads its readings over their windows
+    and holds a partial mean for each station and window, several for every message.
+    Spark would size such a task by its compressed input alone.
+    """
+    messages = tables.station_messages(spark, folder)
+    return msg.valid_readings(messages, with_landed_at=with_landed_at, partitions=tables.partitions_for(messages))
 
 
 def shared_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from dockpulse.operators import messages as msg
 from dockpulse.operators import station_stats as ss
 from dockpulse.operators import windows as win
+from dockpulse.plans import readings
+from dockpulse.sinks import writers
+from dockpulse.sources import tables
 
 
 def _plan(df) -> str:
@@ -63,3 +71,38 @@ def test_minute_buckets_ignore_session_time_zone(spark, mid_dir):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == shifted
     assert all(m % 60_000_000 == 0 for m in utc)
+
+
+def _landed(folder) -> str:
+    """Made-up tables: 250 messages of five stations, and one line of an earlier run."""
+    start = dt.datetime(2026, 6, 1, 7, 30, tzinfo=dt.timezone.utc)
+    text = '{{"station_id": "S{}", "available_bikes": {}, "disabled_bikes": 1, "available_docks": 4, "disabled_docks": 0, "rent_status": true}}'
+    times = [start + dt.timedelta(milliseconds=10 * i) for i in range(250)]
+    messages = {"message_id": range(250), "value": [text.format(i % 5, i % 7) for i in range(250)], "publish_time": times, "landed_at": times}
+    pd.DataFrame(messages).to_parquet(folder / "station_messages.parquet", coerce_timestamps="us")
+    line = {"file_path": ["a.txt"], "line_no": [1], "line": ["S1,1.0,0.0,2.0,0.0,2020-03-05T18:00:00.999Z"]}
+    pd.DataFrame(line).to_parquet(folder / "legacy_average_lines.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        readings.avg_available_bikes,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_readings_are_averaged_in_partitions_of_bounded_size(spark, tmp_path, monkeypatch, job):
+    plans = []
+    for name in ("append_table_batch", "write_window_files"):
+
+        def recorded(rows, *args, write=getattr(writers, name)):
+            plans.append(_plan(rows))
+            write(rows, *args)
+
+        monkeypatch.setattr(writers, name, recorded)
+    monkeypatch.setattr(tables, "ROWS_PER_PARTITION", 100)
+    result = job(spark, _landed(tmp_path))
+    assert result.count() > 0
+    # 250 messages make three partitions, whatever Spark's own number is.
+    assert any(re.search(r"Exchange hashpartitioning\(message_id#\w+, 3\)", plan) for plan in [*plans, _plan(result)])
