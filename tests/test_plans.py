@@ -89,6 +89,7 @@ def _landed(folder) -> str:
     "job",
     [
         readings.avg_available_bikes,
+        readings.avg_available_docks,
     ],
     ids=lambda job: job.__name__,
 )
