@@ -91,6 +91,7 @@ def _landed(folder) -> str:
         readings.avg_available_bikes,
         readings.avg_available_docks,
         readings.avg_disabled_bikes,
+        readings.avg_disabled_docks,
     ],
     ids=lambda job: job.__name__,
 )
