@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dockpulse.operators import messages as msg
 from dockpulse.operators import station_stats as ss
 from dockpulse.operators import windows as win
-from dockpulse.plans import readings
+from dockpulse.plans import outputs, readings
 from dockpulse.sinks import writers
 from dockpulse.sources import tables
 
@@ -92,6 +92,7 @@ def _landed(folder) -> str:
         readings.avg_available_docks,
         readings.avg_disabled_bikes,
         readings.avg_disabled_docks,
+        outputs.to_table_rows,
     ],
     ids=lambda job: job.__name__,
 )
