@@ -93,6 +93,7 @@ def _landed(folder) -> str:
         readings.avg_disabled_bikes,
         readings.avg_disabled_docks,
         outputs.to_table_rows,
+        outputs.windowed_text_sink,
     ],
     ids=lambda job: job.__name__,
 )
