@@ -94,6 +94,7 @@ def _landed(folder) -> str:
         readings.avg_disabled_docks,
         outputs.to_table_rows,
         outputs.windowed_text_sink,
+        outputs.fan_out_sinks,
     ],
     ids=lambda job: job.__name__,
 )
