@@ -95,6 +95,7 @@ def _landed(folder) -> str:
         outputs.to_table_rows,
         outputs.windowed_text_sink,
         outputs.fan_out_sinks,
+        outputs.format_average_lines,
     ],
     ids=lambda job: job.__name__,
 )
