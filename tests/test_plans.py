@@ -96,6 +96,7 @@ def _landed(folder) -> str:
         outputs.windowed_text_sink,
         outputs.fan_out_sinks,
         outputs.format_average_lines,
+        outputs.load_averages_table,
     ],
     ids=lambda job: job.__name__,
 )
