@@ -97,6 +97,7 @@ def _landed(folder) -> str:
         outputs.fan_out_sinks,
         outputs.format_average_lines,
         outputs.load_averages_table,
+        readings.station_window_averages_backfill,
     ],
     ids=lambda job: job.__name__,
 )
