@@ -98,6 +98,7 @@ def _landed(folder) -> str:
         outputs.format_average_lines,
         outputs.load_averages_table,
         readings.station_window_averages_backfill,
+        outputs.table_append_sink,
     ],
     ids=lambda job: job.__name__,
 )
