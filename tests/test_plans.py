@@ -99,6 +99,7 @@ def _landed(folder) -> str:
         outputs.load_averages_table,
         readings.station_window_averages_backfill,
         outputs.table_append_sink,
+        readings.cogroup_metrics,
     ],
     ids=lambda job: job.__name__,
 )
