@@ -100,6 +100,7 @@ def _landed(folder) -> str:
         readings.station_window_averages_backfill,
         outputs.table_append_sink,
         readings.cogroup_metrics,
+        readings.drop_null_keys,
     ],
     ids=lambda job: job.__name__,
 )
