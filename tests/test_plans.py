@@ -118,3 +118,11 @@ def test_readings_are_averaged_in_partitions_of_bounded_size(spark, tmp_path, mo
     assert result.count() > 0
     # 250 messages make three partitions, whatever Spark's own number is.
     assert any(re.search(r"Exchange hashpartitioning\(message_id#\w+, 3\)", plan) for plan in [*plans, _plan(result)])
+
+
+def test_sinks_are_compared_in_partitions_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_PARTITION", 10)
+    result = outputs.fan_out_sinks(spark, _landed(tmp_path))
+    assert {(r.in_table, r.in_text) for r in result.collect()} == {(True, True)}
+    # Five stations in seven windows make 35 keys, so four partitions.
+    assert re.search(r"Exchange hashpartitioning\(station_id#\w+, window_ts#\w+, 4\)", _plan(result))
